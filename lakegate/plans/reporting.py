@@ -22,8 +22,9 @@ PREVIEW_ROWS = 10
 TOP_SELLERS_BY_SPEND = 20
 TOP_SELLERS_BY_COUNT = 10
 
-# Relative accuracy asked of the distinct-count sketch, and rank accuracy of quantiles.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (2^14 entries): exact below that many
+# distinct values, about 0.8% relative error above. Rank accuracy of quantiles.
+DISTINCT_LG_ENTRIES = 14
 QUANTILE_ACCURACY = 10_000
 
 
@@ -99,12 +100,18 @@ def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_cards_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct cards per transaction day (HyperLogLog++), exact row counts."""
+    """Estimated distinct cards per transaction day, exact row counts.
+
+    A theta sketch per day merges map-side like any partial aggregate; unlike
+    HyperLogLog it stays exact for small days, where one lost card would
+    already be a large relative error.
+    """
     good = good_records(spark, data_dir)
-    return good.groupBy(txn_date().alias("txn_dt")).agg(
-        F.approx_count_distinct("cardprivatepan", rsd=DISTINCT_RSD).alias("cards"),
+    agg = good.groupBy(txn_date().alias("txn_dt")).agg(
+        F.theta_sketch_agg("cardprivatepan", DISTINCT_LG_ENTRIES).alias("sketch"),
         F.count(F.lit(1)).alias("good_rows"),
     )
+    return agg.select("txn_dt", F.theta_sketch_estimate("sketch").cast("bigint").alias("cards"), "good_rows")
 
 
 def approx_amount_quantiles_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,16 +45,26 @@ def write_raw_archive(lines: DataFrame, archive_root: str, sources: list[str]) -
             .hint("rebalance", "dlv_dt")
             .write.mode("append")
             .partitionBy("dlv_dt")
+            .option("lineSep", "\n")
             .text(f"{archive_root.rstrip('/')}/{source}")
         )
 
 
 def read_raw_archive(spark: SparkSession, archive_root: str) -> DataFrame:
-    """Read the archive back: ``line, source_id, dlv_dt``, with ``dlv_dt`` as text."""
-    schema = StructType([StructField("value", StringType()), StructField("dlv_dt", StringType())])
-    df = spark.read.schema(schema).option("recursiveFileLookup", "false").text(f"{archive_root.rstrip('/')}/*")
-    source = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -3)
-    return df.select(F.col("value").alias("line"), F.url_decode(source).alias("source_id"), "dlv_dt")
+    """Read the archive back: ``line, source_id, dlv_dt``, with ``dlv_dt`` as text.
+
+    Source folders are plain names rather than ``key=value`` partitions, so
+    both values are taken from each file's path.
+    """
+    df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(archive_root)
+    path = F.col("_metadata.file_path")
+    source = F.element_at(F.split(path, "/"), -3)
+    dlv_dt = F.regexp_extract(path, r"/dlv_dt=([^/]*)/", 1)
+    return df.select(
+        F.col("value").alias("line"),
+        F.coalesce(F.try_url_decode(source), source).alias("source_id"),
+        F.coalesce(F.try_url_decode(dlv_dt), dlv_dt).alias("dlv_dt"),
+    )
 
 
 def write_by_txn_date(rows: DataFrame, path: str, mode: str = "append") -> None:
