@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions import records
-from lakegate.functions.common import ColumnLike
+from lakegate.functions.common import ColumnLike, as_col
 
 RULE_KINDS = ("string", "timestamp", "number", "range")
 
@@ -94,10 +94,14 @@ def load_rules(rules_df: DataFrame, rule_set: str | None = None) -> list[FieldRu
     return rules
 
 
-def rule_passes(record: ColumnLike, rule: FieldRule) -> Column:
-    """Boolean column, never NULL: does the record pass this rule?"""
-    value = records.field(record, rule.field)
-    kind = records.json_kind(value)
+def check(rule: FieldRule, value: ColumnLike, kind: ColumnLike) -> Column:
+    """Boolean column, never NULL: does a field's value pass the rule?
+
+    ``value`` is the field as a VARIANT and ``kind`` its JSON kind (see
+    ``records.json_kind``), computed once per field and shared by all uses.
+    """
+    kind = as_col(kind)
+    value = as_col(value)
     if rule.check_kind == "string":
         ok = kind == records.KIND_STRING
     elif rule.check_kind in ("timestamp", "number"):
@@ -113,8 +117,26 @@ def rule_passes(record: ColumnLike, rule: FieldRule) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def typed_value(record: ColumnLike, rule: FieldRule) -> Column:
-    """The field read with the type its rule implies (text, or double for ranges)."""
+def typed(rule: FieldRule, value: ColumnLike, kind: ColumnLike) -> Column:
+    """The field read with the type its rule implies: text (strings, and the text of
+    numbers and booleans), or a double for ranges (JSON numbers only)."""
+    kind = as_col(kind)
+    value = as_col(value)
     if rule.check_kind == "range":
-        return records.number_value(record, rule.field)
-    return records.text_value(record, rule.field)
+        return F.when(kind == records.KIND_NUMBER, F.try_variant_get(value, "$", "double"))
+    return F.when(
+        kind.isin(records.KIND_STRING, records.KIND_NUMBER, records.KIND_BOOLEAN),
+        F.try_variant_get(value, "$", "string"),
+    )
+
+
+def rule_passes(record: ColumnLike, rule: FieldRule) -> Column:
+    """Does the record (a parsed VARIANT) pass this rule?"""
+    value = records.field(record, rule.field)
+    return check(rule, value, records.json_kind(value))
+
+
+def typed_value(record: ColumnLike, rule: FieldRule) -> Column:
+    """The record's field read with the type its rule implies."""
+    value = records.field(record, rule.field)
+    return typed(rule, value, records.json_kind(value))

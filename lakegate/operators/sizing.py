@@ -14,3 +14,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy work at least one partition per core.
+
+    A small input stored in few files scans as a few splits, which would leave
+    most cores idle while records are parsed. Below ``min_partitions`` (default:
+    the cluster's default parallelism) rows are spread round-robin; a large
+    input already scans as many splits and is left as it is, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakegate.functions import records
 from lakegate.functions.common import is_blank
-from lakegate.functions.rules import FieldRule, rule_passes, typed_value
+from lakegate.functions.rules import FieldRule, check, typed
 
 # Folder of files awaiting validation for the expense source.
 PENDING_VALIDATIONS_TALLYO = "DataLakeV1/ArrivalHub/PendingValidations/Tallyo/"
@@ -50,15 +50,44 @@ def record_oid(record: str | Column = "record") -> Column:
     return records.string_value(record, ID_FIELD, "oid")
 
 
-def failed_rules(rules: list[FieldRule], record: str = "record", malformed: str = "malformed") -> Column:
-    """Fields whose rule fails, in rule order; ``['_malformed']`` for a malformed line."""
-    misses = [F.when(~rule_passes(record, r), F.lit(r.field)) for r in rules]
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def with_rule_fields(parsed: DataFrame, rules: list[FieldRule], record: str = "record") -> DataFrame:
+    """Add ``_fields`` (every rule field and ``_id`` as VARIANT) and ``_kind<i>`` per rule.
+
+    The record is cast once to a struct of the named fields (names match
+    exactly), and each field's JSON kind is computed once, in its own
+    projection, so that rule checks and typed values share it.
+    """
+    names = list(dict.fromkeys([ID_FIELD] + [r.field for r in rules]))
+    struct_type = "struct<" + ", ".join(f"{_quoted(n)}: variant" for n in names) + ">"
+    fields = parsed.withColumn("_fields", F.try_variant_get(F.col(record), "$", struct_type))
+    kinds = [records.json_kind(F.col("_fields")[r.field]).alias(f"_kind{i}") for i, r in enumerate(rules)]
+    return fields.select("*", *kinds)
+
+
+def _value(rule: FieldRule) -> Column:
+    return F.col("_fields")[rule.field]
+
+
+def failed_rules(rules: list[FieldRule], malformed: str = "malformed") -> Column:
+    """Fields whose rule fails, in rule order; ``['_malformed']`` for a malformed line.
+
+    Needs the columns added by ``with_rule_fields``.
+    """
+    misses = [F.when(~check(r, _value(r), f"_kind{i}"), F.lit(r.field)) for i, r in enumerate(rules)]
     return F.when(F.col(malformed), F.array(F.lit(MALFORMED))).otherwise(F.array_compact(F.array(*misses)))
 
 
-def typed_fields(rules: list[FieldRule], record: str = "record") -> list[Column]:
-    """One column per rule field, typed by its rule (text, or double for ranges)."""
-    return [typed_value(record, r).cast(r.column_type).alias(r.field) for r in rules]
+def typed_fields(rules: list[FieldRule]) -> list[Column]:
+    """One column per rule field, typed by its rule; needs ``with_rule_fields``."""
+    return [typed(r, _value(r), f"_kind{i}").cast(r.column_type).alias(r.field) for i, r in enumerate(rules)]
+
+
+def _oid() -> Column:
+    return records.string_value(F.col("_fields")[ID_FIELD], "oid")
 
 
 def read_transactions(lines: DataFrame, rules: list[FieldRule]) -> DataFrame:
@@ -66,10 +95,10 @@ def read_transactions(lines: DataFrame, rules: list[FieldRule]) -> DataFrame:
 
     Columns: ``object_key, oid, <rule fields>, malformed, raw_line``.
     """
-    parsed = parse_records(lines)
+    parsed = with_rule_fields(parse_records(lines), rules)
     return parsed.select(
         "object_key",
-        record_oid().alias("oid"),
+        _oid().alias("oid"),
         *typed_fields(rules),
         "malformed",
         F.col("line").alias("raw_line"),
@@ -83,10 +112,10 @@ def validate(lines: DataFrame, rules: list[FieldRule], keep_record: bool = False
     raw_line`` and, with ``keep_record``, the parsed ``record`` for later use of
     fields that no rule names.
     """
-    parsed = parse_records(lines).withColumn("failed_rules", failed_rules(rules))
+    parsed = with_rule_fields(parse_records(lines), rules).withColumn("failed_rules", failed_rules(rules))
     cols = [
         "object_key",
-        record_oid().alias("oid"),
+        _oid().alias("oid"),
         *typed_fields(rules),
         "failed_rules",
         F.when(F.size("failed_rules") == 0, F.lit(GOOD)).otherwise(F.lit(REJECTED)).alias("verdict"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegate.functions.rules import FieldRule, load_rules
+from lakegate.operators.sizing import spread
 from lakegate.operators.validate import PENDING_VALIDATIONS_TALLYO, lines_under, record_lines
 from lakegate.session import prepare
 from lakegate.sources import tables
@@ -23,11 +24,11 @@ def txn_rules(spark: SparkSession, data_dir: str, rule_set: str = TXN_RULE_SET)
 
 
 def pending_lines(spark: SparkSession, data_dir: str, prefix: str = PENDING_VALIDATIONS_TALLYO) -> DataFrame:
-    """Non-blank lines of the files awaiting validation under ``prefix``."""
-    return record_lines(table(spark, data_dir, tables.TXN_LINES), prefix)
+    """Non-blank lines of the files awaiting validation under ``prefix``, spread over the cores."""
+    return spread(record_lines(table(spark, data_dir, tables.TXN_LINES), prefix))
 
 
 def pending_lines_with_blanks(
     spark: SparkSession, data_dir: str, prefix: str = PENDING_VALIDATIONS_TALLYO
 ) -> DataFrame:
-    return lines_under(table(spark, data_dir, tables.TXN_LINES), prefix)
+    return spread(lines_under(table(spark, data_dir, tables.TXN_LINES), prefix))

@@ -9,9 +9,9 @@ reports built on the same verdicts.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
@@ -20,6 +20,7 @@ from lakegate.functions import records
 from lakegate.functions.common import is_blank
 from lakegate.functions.rules import FieldRule
 from lakegate.operators import validate as v
+from lakegate.operators.sizing import spread
 from lakegate.plans import inputs
 from lakegate.sinks import files as file_sinks
 from lakegate.sinks.tables import append_to_table, table_exists
@@ -83,40 +84,55 @@ def run_validation(
 ) -> ValidationRun:
     """Validate ``lines`` (``object_key, line``, blank lines already left out) and write both outputs.
 
-    The verdict projection is persisted once and feeds both writes, so each
-    line is parsed once per run.
+    Every line is parsed once: the verdicts go to a staging table partitioned
+    by verdict (the parsed record kept for good lines, the raw text for
+    rejected ones). The validated table, the quarantine and the returned
+    verdicts are all read from that staging table, which also cuts the lineage
+    so that a lost executor never forces a second parse of the input.
     """
     table = ensure_validated_table(spark, lake, rules, source_id)
-    validated = v.validate(lines, rules, keep_record=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = v.good_rows(validated)
-        known = known_fields(rules)
-        extra_names = [
-            r["name"]
-            for r in good.select(F.explode(v.extra_fields("record", known)).alias("name"))
-            .distinct()
-            .limit(MAX_EXTRA_FIELDS + 1)
-            .collect()
-        ]
-        if len(extra_names) > MAX_EXTRA_FIELDS:
-            raise ValueError("validated records carry too many distinct extra fields")
-        extra_names.sort()
-        good_out = good.select(
+    fields = [r.field for r in rules]
+    validated = v.validate(spread(lines), rules, keep_record=True)
+    is_good = F.col("verdict") == v.GOOD
+    staged_path = lake.path("_staging/validation", uuid.uuid4().hex)
+    (
+        validated.select(
             "object_key",
-            *[r.field for r in rules],
-            *[records.field("record", name).alias(name) for name in extra_names],
+            "oid",
+            *fields,
+            "failed_rules",
+            "malformed",
+            F.when(~is_good, F.col("raw_line")).alias("raw_line"),
+            F.when(is_good, F.col("record")).alias("record"),
+            "verdict",
         )
-        append_to_table(spark, good_out, table, lake.path(VALIDATED_ZONE, source_id))
-        rejected_out = v.rejected_rows(validated).select(*[f.name for f in quarantine_schema(rules).fields])
-        quarantine_path = lake.path(QUARANTINE_ZONE, source_id)
-        file_sinks.write_quarantine(rejected_out, quarantine_path)
-        counts = validated.groupBy("verdict").count().collect()
-    finally:
-        validated.unpersist()
-    by_verdict = {r["verdict"]: r["count"] for r in counts}
-    verdicts = v.validate(lines, rules).select("object_key", "oid", "verdict", "failed_rules")
+        .write.partitionBy("verdict")
+        .option("compression", "snappy")
+        .parquet(staged_path)
+    )
+    staged = spark.read.parquet(staged_path)
+    good = staged.where(is_good)
+    known = known_fields(rules)
+    extra_names = [
+        r["name"]
+        for r in good.select(F.explode(v.extra_fields("record", known)).alias("name"))
+        .distinct()
+        .limit(MAX_EXTRA_FIELDS + 1)
+        .collect()
+    ]
+    if len(extra_names) > MAX_EXTRA_FIELDS:
+        raise ValueError("validated records carry too many distinct extra fields")
+    extra_names.sort()
+    good_out = good.select(
+        "object_key", *fields, *[records.field("record", name).alias(name) for name in extra_names]
+    )
+    append_to_table(spark, good_out, table, lake.path(VALIDATED_ZONE, source_id))
+    quarantine_path = lake.path(QUARANTINE_ZONE, source_id)
+    rejected = staged.where(F.col("verdict") == v.REJECTED)
+    file_sinks.write_quarantine(rejected.select(*[f.name for f in quarantine_schema(rules).fields]), quarantine_path)
+    by_verdict = {r["verdict"]: r["count"] for r in staged.groupBy("verdict").count().collect()}
     return ValidationRun(
-        verdicts=verdicts,
+        verdicts=staged.select("object_key", "oid", "verdict", "failed_rules"),
         table=table,
         quarantine_path=quarantine_path,
         good_count=by_verdict.get(v.GOOD, 0),
