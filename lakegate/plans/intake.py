@@ -17,7 +17,7 @@ from lakegate.operators.sizing import bounded_broadcast
 from lakegate.operators.triage import PENDING_SELECTION, PENDING_VALIDATIONS, REJECTED, new_key, triage
 from lakegate.operators.validate import PENDING_VALIDATIONS_TALLYO, record_lines
 from lakegate.plans import inputs
-from lakegate.plans.notices import RejectedDeliveries
+from lakegate.plans.notices import RejectedDeliveries, write_error_report
 from lakegate.plans.reporting import total_summary
 from lakegate.plans.validation import run_validation
 from lakegate.sinks import files as file_sinks
@@ -66,6 +66,7 @@ def triage_state(
     result = spark.read.parquet(out)
     events = ledger.change_events(result, ledger.SEQ_TRIAGE, "triage", new_key(), F.col("status"), clock, F.col("reason"))
     ledger.append(events, lake.path("_ledger"))
+    write_error_report(result.where(F.col("status") == REJECTED), lake)
     if fail_on_reject and result.where(F.col("status") == REJECTED).limit(1).count():
         raise RejectedDeliveries("some delivered files were rejected; see the delivery error report")
     return result

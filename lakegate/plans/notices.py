@@ -71,6 +71,14 @@ def delivery_errors(triaged: DataFrame) -> DataFrame:
     return triaged.where(F.col("status") == REJECTED)
 
 
+ERROR_REPORT_ZONE = "ArrivalHub/DeliveryErrors"
+
+
+def write_error_report(errors: DataFrame, lake: Lake) -> None:
+    """Append rejected files, with reason and destination, to the lake's delivery error report (JSON)."""
+    errors.write.mode("append").option("ignoreNullFields", "false").json(lake.path(ERROR_REPORT_ZONE))
+
+
 def fail_if_rejected(triaged: DataFrame) -> None:
     """Raise when any file was rejected (opt-in: errors are rows by default)."""
     rejected = delivery_errors(triaged).limit(1).count()
@@ -117,6 +125,7 @@ def triage_arrivals_job(
         ledger.change_events(changes, ledger.SEQ_TRIAGE, "triage", new_key(), F.col("status"), clock, F.col("reason")),
         lake.path("_ledger"),
     )
+    write_error_report(delivery_errors(result), lake)
     if fail_on_reject:
         fail_if_rejected(result)
     return result

@@ -109,3 +109,37 @@ def test_stream_triage_ignores_redeliveries_across_restarts(spark, scratch):
     ]
     assert spark.read.parquet(f"{out}/ledger").count() == 3
     assert spark.read.json(f"{out}/errors").count() == 2
+
+
+def test_restart_after_a_stop_between_the_two_sinks(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    stage_lines(spark, src, PARTS)
+    # The state a stop leaves behind: batch 0 wrote its good rows (here: wrong
+    # ones, to show they get replaced) but neither its rejected rows nor a commit.
+    stale = spark.createDataFrame([(PREFIX + "zzz.json", "x", "1")], "object_key string, seller string, total string")
+    sinks.write_batch_parquet(stale, f"{out}/good", 0)
+    q = sv.start_incremental_validate(line_stream(spark, src), RULES, out, ckpt, PREFIX)
+    sinks.run_available(q, 300)
+    good = sorted(r["object_key"] for r in spark.read.parquet(f"{out}/good").collect())
+    assert good == [PREFIX + "a.json", PREFIX + "c.json"]
+    assert spark.read.json(f"{out}/rejected").count() == 2
+    assert sv.verdicts(spark, out).count() == 4
+
+
+def test_intake_counts_survive_a_restart(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    schema = "notice_id bigint, received_at timestamp, body string"
+    allow = spark.createDataFrame([("Tallyo",)], "source_id string")
+    # Made-up notifications for the test; notice 1 is delivered twice.
+    batches = [
+        [(1, "2024-01-01 00:00:01", NOTICE % (1, "Tallyo/a.json", 10)), (2, "2024-01-01 00:00:02", NOTICE % (2, "Acme/b.json", 5))],
+        [(1, "2024-01-01 09:00:00", NOTICE % (1, "Tallyo/a.json", 10)), (3, "2024-01-01 09:00:01", NOTICE % (3, "Tallyo/c.json", 1))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "notice_id bigint, received_at string, body string").select(
+            "notice_id", F.to_timestamp("received_at").alias("received_at"), "body"
+        ).coalesce(1).write.parquet(f"{src}/part{i}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        sinks.run_available(st.start_intake_counts(stream, allow, out, ckpt), 300)
+    counts = sorted(map(tuple, st.current_counts(spark, out).collect()))
+    assert counts == [("Acme", "Rejected", 1), ("Tallyo", "PendingSelection", 2)]
