@@ -137,8 +137,9 @@ def current_state(ledger: DataFrame) -> DataFrame:
 
     Events order by ``(changed_at, seq)``; ``seq`` orders the stages of one run.
 
-    One hash aggregation on ``file_id``; map-side partial aggregation keeps the
-    shuffle to one row per file and partition.
+    One aggregation on ``file_id`` with map-side partial aggregation, so the
+    shuffle carries one row per file and partition. Moves count distinct
+    events, so replayed copies of an event count once.
     """
     latest = F.max_by(
         F.struct("object_key", "status", "reason", "tags", "last_modified", "changed_at", "path"),
@@ -146,7 +147,7 @@ def current_state(ledger: DataFrame) -> DataFrame:
     )
     agg = ledger.groupBy("file_id").agg(
         latest.alias("s"),
-        F.count_distinct(F.when(F.col("moved"), F.struct("changed_at", "seq"))).cast("int").alias("moves"),
+        F.size(F.collect_set(F.when(F.col("moved"), F.struct("changed_at", "seq")))).cast("int").alias("moves"),
     )
     return agg.select(
         "file_id",

@@ -1,7 +1,8 @@
 """Record validation: parse JSON Lines, apply a rule set, split good from rejected.
 
 Every rule is a JVM-side column expression, evaluated once per line in a
-single projection; nothing shuffles. The verdict of a line depends only on its
+single projection; nothing shuffles. Parsed and validated columns pass an
+optimizer fence, so that later filters (on the verdict, say) do not re-parse. The verdict of a line depends only on its
 text, so good and rejected rows always partition the input, repeats included.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from lakegate.functions import records
 from lakegate.functions.common import is_blank
 from lakegate.functions.rules import FieldRule, check, typed
+from lakegate.operators.fence import fence
 
 # Folder of files awaiting validation for the expense source.
 PENDING_VALIDATIONS_TALLYO = "DataLakeV1/ArrivalHub/PendingValidations/Tallyo/"
@@ -38,11 +40,10 @@ def record_lines(lines: DataFrame, prefix: str) -> DataFrame:
 
 def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``record`` (a VARIANT, NULL unless the line is one JSON object) and ``malformed``."""
-    parsed = records.parse_line(line_col)
-    is_object = records.is_json_object(line_col, parsed)
-    return lines.withColumns(
-        {"record": F.when(is_object, parsed), "malformed": ~is_object}
-    )
+    parsed = lines.withColumn("_parsed", records.parse_line(line_col))
+    is_object = records.is_json_object(line_col, "_parsed")
+    out = parsed.withColumns({"record": F.when(is_object, F.col("_parsed")), "malformed": ~is_object}).drop("_parsed")
+    return fence(out)
 
 
 def record_oid(record: str | Column = "record") -> Column:
@@ -96,12 +97,14 @@ def read_transactions(lines: DataFrame, rules: list[FieldRule]) -> DataFrame:
     Columns: ``object_key, oid, <rule fields>, malformed, raw_line``.
     """
     parsed = with_rule_fields(parse_records(lines), rules)
-    return parsed.select(
-        "object_key",
-        _oid().alias("oid"),
-        *typed_fields(rules),
-        "malformed",
-        F.col("line").alias("raw_line"),
+    return fence(
+        parsed.select(
+            "object_key",
+            _oid().alias("oid"),
+            *typed_fields(rules),
+            "malformed",
+            F.col("line").alias("raw_line"),
+        )
     )
 
 
@@ -124,7 +127,7 @@ def validate(lines: DataFrame, rules: list[FieldRule], keep_record: bool = False
     ]
     if keep_record:
         cols.append("record")
-    return parsed.select(*cols)
+    return fence(parsed.select(*cols))
 
 
 def good_rows(validated: DataFrame) -> DataFrame:

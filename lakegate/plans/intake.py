@@ -152,17 +152,25 @@ def file_status_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_of_current_files(lines: DataFrame, state: DataFrame, prefix: str) -> DataFrame:
-    """Lines of the files whose current key lies under ``prefix``, labelled with that key.
+    """Lines of the listed files whose current key lies under ``prefix``, labelled with that key.
 
-    A moved file keeps its lines under its physical path; the file state maps
-    that path to the current key.
+    Moves are logical: a file keeps its lines under its physical ``path``.
+    Files that never moved are found by the prefix, a filter pushed into the
+    scan, and a semi-join with the listed files (lines of unlisted files stay
+    out). Files moved in join on their path and take their new key. Each file
+    set joins by broadcast only below a checked size, else by shuffle.
     """
-    files = state.where(F.col("object_key").startswith(prefix)).select(
-        F.col("path").alias("_path"), F.col("object_key").alias("_current")
+    key, path = F.col("object_key"), F.col("path")
+    under = state.where(key.startswith(prefix))
+    unchanged = under.where(key.eqNullSafe(path)).select(path.alias("_path"))
+    moved_in = under.where(~key.eqNullSafe(path)).select(path.alias("_path"), key.alias("_current"))
+    in_place = lines.where(F.col("object_key").startswith(prefix)).join(
+        bounded_broadcast(unchanged, MAX_BROADCAST_FILES), F.col("object_key") == F.col("_path"), "left_semi"
+    )
+    arrived = lines.join(bounded_broadcast(moved_in, MAX_BROADCAST_FILES), F.col("object_key") == F.col("_path"), "inner")
+    return in_place.select("object_key", "line").unionByName(
+        arrived.select(F.col("_current").alias("object_key"), "line")
     )
-    files = bounded_broadcast(files, MAX_BROADCAST_FILES)
-    joined = lines.join(files, lines["object_key"] == F.col("_path"), "inner")
-    return joined.select(F.col("_current").alias("object_key"), "line")
 
 
 def intake_end_to_end(spark: SparkSession, data_dir: str, run_at: str = RUN_AT) -> DataFrame:

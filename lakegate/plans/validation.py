@@ -85,7 +85,7 @@ def run_validation(
     """Validate ``lines`` (``object_key, line``, blank lines already left out) and write both outputs.
 
     Every line is parsed once: the verdicts go to a staging table partitioned
-    by verdict (the parsed record kept for good lines, the raw text for
+    by verdict (with the fields no rule names for good lines, the raw text for
     rejected ones). The validated table, the quarantine and the returned
     verdicts are all read from that staging table, which also cuts the lineage
     so that a lost executor never forces a second parse of the input.
@@ -94,6 +94,10 @@ def run_validation(
     fields = [r.field for r in rules]
     validated = v.validate(spread(lines), rules, keep_record=True)
     is_good = F.col("verdict") == v.GOOD
+    known = known_fields(rules)
+    extras = F.map_filter(
+        records.top_level_fields("record"), lambda k, x: ~k.isin(*known) & ~F.is_variant_null(x)
+    )
     staged_path = lake.path("_staging/validation", uuid.uuid4().hex)
     (
         validated.select(
@@ -103,7 +107,7 @@ def run_validation(
             "failed_rules",
             "malformed",
             F.when(~is_good, F.col("raw_line")).alias("raw_line"),
-            F.when(is_good, F.col("record")).alias("record"),
+            F.when(is_good, extras).alias("extras"),
             "verdict",
         )
         .write.partitionBy("verdict")
@@ -112,10 +116,9 @@ def run_validation(
     )
     staged = spark.read.parquet(staged_path)
     good = staged.where(is_good)
-    known = known_fields(rules)
     extra_names = [
         r["name"]
-        for r in good.select(F.explode(v.extra_fields("record", known)).alias("name"))
+        for r in good.select(F.explode(F.map_keys("extras")).alias("name"))
         .distinct()
         .limit(MAX_EXTRA_FIELDS + 1)
         .collect()
@@ -124,7 +127,7 @@ def run_validation(
         raise ValueError("validated records carry too many distinct extra fields")
     extra_names.sort()
     good_out = good.select(
-        "object_key", *fields, *[records.field("record", name).alias(name) for name in extra_names]
+        "object_key", *fields, *[F.col("extras")[name].alias(name) for name in extra_names]
     )
     append_to_table(spark, good_out, table, lake.path(VALIDATED_ZONE, source_id))
     quarantine_path = lake.path(QUARANTINE_ZONE, source_id)
@@ -143,7 +146,7 @@ def run_validation(
 def validated_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[FieldRule]]:
     """Verdicts of the pending lines, computed without writing (for reports)."""
     rules = inputs.txn_rules(spark, data_dir)
-    return v.validate(inputs.pending_lines(spark, data_dir), rules, keep_record=True), rules
+    return v.validate(inputs.pending_lines(spark, data_dir), rules), rules
 
 
 def good_records(spark: SparkSession, data_dir: str) -> DataFrame:
