@@ -48,6 +48,18 @@ def with_allowed(files: DataFrame, allowlist: DataFrame, match: str = "exact", s
     raise ValueError(f"unknown match mode {match!r}")
 
 
+def allowlist_semi(files: DataFrame, allowlist: DataFrame, source_col: str = "source_id") -> DataFrame:
+    """Files whose source is allowed (exact match), by a broadcast semi join."""
+    ids = allowed_ids(allowlist).select(F.col("source_id").alias("_allowed_id"))
+    return files.join(ids, F.col(source_col) == F.col("_allowed_id"), "left_semi")
+
+
+def allowlist_anti(files: DataFrame, allowlist: DataFrame, source_col: str = "source_id") -> DataFrame:
+    """Files whose source is not allowed (exact match), by a broadcast anti join."""
+    ids = allowed_ids(allowlist).select(F.col("source_id").alias("_allowed_id"))
+    return files.join(ids, F.col(source_col) == F.col("_allowed_id"), "left_anti")
+
+
 def triage(
     files: DataFrame,
     allowlist: DataFrame,
