@@ -219,7 +219,34 @@ WHERE k NOT IN ({_KNOWN}) AND json_type(rec, '$."' || k || '"') <> 'NULL'
 """
 )
 
+LATE_RECORDS_BY_FILE = (
+    VALIDATED
+    + f""",
+f AS (
+    SELECT object_key, CAST(timezone('UTC', last_modified) AS DATE) AS delivered
+    FROM object_inventory
+    WHERE starts_with(object_key, 'DataLakeV1/ArrivalHub/PendingValidations/Tallyo/') AND NOT ends_with(object_key, '/')),
+g AS (SELECT object_key, {_TXN_DT} AS txn_dt FROM v WHERE verdict = 'good')
+SELECT g.object_key, f.delivered, count(*) AS good_rows,
+       count(*) FILTER (WHERE strptime(g.txn_dt, '%Y%m%d') < f.delivered - INTERVAL 30 DAY) AS late_rows,
+       min(g.txn_dt) AS oldest_txn_dt
+FROM g JOIN f ON f.object_key = g.object_key
+GROUP BY g.object_key, f.delivered
+"""
+)
+
+CURRENCY_VARIANTS = (
+    VALIDATED
+    + """
+SELECT currency, upper(trim(currency)) AS normalised, currency = upper(trim(currency)) AS canonical, count(*) AS good_rows
+FROM v WHERE verdict = 'good'
+GROUP BY currency
+"""
+)
+
 REFERENCE_SQL = {
+    "late_records_by_file": LATE_RECORDS_BY_FILE,
+    "currency_variants": CURRENCY_VARIANTS,
     "validate_deliveries": VALIDATE_DELIVERIES,
     "incremental_validate": VALIDATE_DELIVERIES,
     "read_transactions": READ_TRANSACTIONS,

@@ -17,6 +17,7 @@ from lakegate.plans import (
     inventory_sql,
     notices,
     notices_sql,
+    quality,
     reporting,
     routing,
     streams,
@@ -70,6 +71,8 @@ QUERIES = {
     "route_records": routing.route_records,
     "expense_latest_state": reporting.expense_latest_state,
     "evolve_valid_table": validation.evolve_valid_table,
+    "late_records_by_file": quality.late_records_by_file,
+    "currency_variants": quality.currency_variants,
 }
 
 TABLES = ["source_allowlist", "field_rules", "object_inventory", "arrival_notices", "txn_lines"]
