@@ -70,8 +70,7 @@ def ensure_validated_table(spark: SparkSession, lake: Lake, rules: list[FieldRul
     table = lake.table(VALIDATED_TABLE)
     if not table_exists(spark, table):
         schema = StructType([StructField("object_key", StringType())] + record_schema(rules).fields)
-        empty = spark.createDataFrame([], schema)
-        append_to_table(spark, empty, table, lake.path(VALIDATED_ZONE, source_id))
+        spark.catalog.createTable(table, path=lake.path(VALIDATED_ZONE, source_id), source="parquet", schema=schema)
     return table
 
 
