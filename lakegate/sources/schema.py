@@ -35,9 +35,9 @@ _KIND_TYPES: dict[str, DataType] = {
 }
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every file under ``folder``, split on '\\n' only."""
-    return spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of every file under a folder (or of the given files), split on '\\n' only."""
+    return spark.read.option("lineSep", "\n").text(paths).select(F.col("value").alias("line"))
 
 
 def field_kinds(lines: DataFrame) -> DataFrame:
@@ -79,8 +79,27 @@ def register_json_table(spark: SparkSession, table: str, folder: str, schema: St
     spark.catalog.createTable(table, path=folder, source="json", schema=schema)
 
 
-def crawl_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Discover the record schema under ``folder``, register ``table`` over it, and report the fields."""
-    kinds = field_kinds(read_lines(spark, folder)).persist()
+def sample_files(spark: SparkSession, folder: str, count: int) -> list[str]:
+    """Paths of up to ``count`` files under ``folder`` (the first ones by path), listed without reading content."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path")
+        .orderBy("path")
+        .limit(count)
+    )
+    return [r["path"] for r in listing.collect()]
+
+
+def crawl_folder(spark: SparkSession, folder: str, table: str, sample: int | None = None) -> DataFrame:
+    """Discover the record schema under ``folder``, register ``table`` over it, and report the fields.
+
+    By default every line of every file is read. ``sample`` limits discovery
+    to that many files, as a crawler that samples files does (``samplingRatio``
+    would sample rows instead); the table still covers the whole folder.
+    """
+    source = folder if sample is None else sample_files(spark, folder, sample)
+    kinds = field_kinds(read_lines(spark, source)).persist()
     register_json_table(spark, table, folder, discovered_schema(kinds))
     return kinds

@@ -60,3 +60,35 @@ def test_allowlist_semi_and_anti(spark):
     files = spark.createDataFrame([("Jenji",), ("jenji",), ("Card",), ("CardPro",), ("",)], "source_id string")
     assert sorted(r[0] for r in allowlist_semi(files, allow).collect()) == ["CardPro", "Jenji"]
     assert sorted(r[0] for r in allowlist_anti(files, allow).collect()) == ["", "Card", "jenji"]
+
+
+def test_scan_manifest_of_an_empty_folder_is_empty(spark, scratch):
+    root = os.path.join(scratch, "empty")
+    os.makedirs(os.path.join(root, "x"))
+    assert scan_manifest(spark, root, "lake", "x").count() == 0
+
+
+def test_crawler_reads_all_files_or_a_sample(spark, scratch):
+    import uuid
+
+    from lakegate.sources.schema import crawl_folder
+
+    folder = os.path.join(scratch, "deliveries")
+    os.makedirs(folder)
+    # Made-up delivery files for the test.
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('{"seller": "s", "total": "1"}\n\n{"seller": null, "n": 1}\n[]\n')
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('{"seller": 5, "createdAt": "x"}\n')
+    db = f"crawl_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/catalog'")
+    full = {r["field_name"]: (r["kinds"], r["lines_with_field"]) for r in crawl_folder(spark, folder, f"{db}.t").collect()}
+    assert full == {
+        "seller": (["number", "string"], 3),
+        "total": (["string"], 1),
+        "n": (["number"], 1),
+        "createdAt": (["string"], 1),
+    }
+    assert set(spark.table(f"{db}.t").columns) == {"seller", "total", "n", "createdAt"}
+    sampled = {r["field_name"] for r in crawl_folder(spark, folder, f"{db}.s", sample=1).collect()}
+    assert sampled == {"seller", "total", "n"}
