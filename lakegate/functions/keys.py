@@ -115,3 +115,13 @@ def prefix_name(
 def format_iso_millis(ts: ColumnLike) -> Column:
     """Render a timestamp as 'yyyy-MM-ddTHH:mm:ss.SSSZ', truncated to milliseconds."""
     return F.date_format(as_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
+def decode_file_path(path: ColumnLike) -> Column:
+    """Decode a file URI as Spark reports it in ``_metadata.file_path``.
+
+    Such paths escape spaces and '%' (``%20``, ``%25``) but keep '+' as it is,
+    so '+' must not turn into a space here, unlike in notification keys.
+    """
+    p = as_col(path)
+    return F.coalesce(F.try_url_decode(F.replace(p, F.lit("+"), F.lit("%2B"))), p)

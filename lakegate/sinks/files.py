@@ -19,7 +19,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from lakegate.functions.keys import decode_file_path
 
 
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> None:
@@ -58,13 +60,9 @@ def read_raw_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """
     df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(archive_root)
     path = F.col("_metadata.file_path")
-    source = F.element_at(F.split(path, "/"), -3)
-    dlv_dt = F.regexp_extract(path, r"/dlv_dt=([^/]*)/", 1)
-    return df.select(
-        F.col("value").alias("line"),
-        F.coalesce(F.try_url_decode(source), source).alias("source_id"),
-        F.coalesce(F.try_url_decode(dlv_dt), dlv_dt).alias("dlv_dt"),
-    )
+    source = decode_file_path(F.element_at(F.split(path, "/"), -3))
+    dlv_dt = decode_file_path(F.regexp_extract(path, r"/dlv_dt=([^/]*)/", 1))
+    return df.select(F.col("value").alias("line"), source.alias("source_id"), dlv_dt.alias("dlv_dt"))
 
 
 def write_by_txn_date(rows: DataFrame, path: str, mode: str = "append") -> None:

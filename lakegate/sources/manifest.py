@@ -30,7 +30,8 @@ def scan_manifest(spark: SparkSession, root: str, bucket: str, prefix: str = "")
         .load(f"{base}/{prefix}".rstrip("/"))
         .select("path", "modificationTime", "length")
     )
-    relative = F.regexp_replace(F.url_decode(F.col("path")), r"^.*?" + _escape(_strip_scheme(base)) + "/", "")
+    # binaryFile reports raw paths (no percent-escapes), so keys need no decoding.
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + _escape(_strip_scheme(base)) + "/", "")
     return files.select(
         F.lit(bucket).alias("bucket"),
         relative.alias("object_key"),

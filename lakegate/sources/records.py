@@ -20,5 +20,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines with the key of the file each comes from (``object_key, line``)."""
     from pyspark.sql import functions as F
 
+    from lakegate.functions.keys import decode_file_path
+
     df = spark.read.option("lineSep", "\n").text(path)
-    return df.select(F.col("_metadata.file_path").alias("object_key"), F.col("value").alias("line"))
+    return df.select(decode_file_path(F.col("_metadata.file_path")).alias("object_key"), F.col("value").alias("line"))

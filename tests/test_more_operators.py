@@ -92,3 +92,15 @@ def test_crawler_reads_all_files_or_a_sample(spark, scratch):
     assert set(spark.table(f"{db}.t").columns) == {"seller", "total", "n", "createdAt"}
     sampled = {r["field_name"] for r in crawl_folder(spark, folder, f"{db}.s", sample=1).collect()}
     assert sampled == {"seller", "total", "n"}
+
+
+def test_file_names_with_plus_percent_and_spaces(spark, scratch):
+    root = os.path.join(scratch, "odd")
+    os.makedirs(os.path.join(root, "A/ArrivalHub/Delivered/Src"))
+    name = "my+file 100%é.json"
+    with open(os.path.join(root, "A/ArrivalHub/Delivered/Src", name), "w") as f:
+        f.write('{"x": 1}\n')
+    keys = [r["object_key"] for r in scan_manifest(spark, root, "lake").collect()]
+    assert keys == ["A/ArrivalHub/Delivered/Src/" + name]
+    lines = scan_lines(spark, os.path.join(root, "A/ArrivalHub/Delivered/Src")).collect()
+    assert lines[0]["object_key"].endswith("/" + name)

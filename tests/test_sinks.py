@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakegate.sinks import files as file_sinks
 from lakegate.sinks.tables import SchemaChangeError, append_to_table

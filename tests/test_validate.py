@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 
 from lakegate.functions.rules import FieldRule
 from lakegate.operators import validate as v
