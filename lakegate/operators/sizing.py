@@ -16,15 +16,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy work at least one partition per core.
+def spread(df: DataFrame, min_partitions: int | None = None, max_fanout: int = 8) -> DataFrame:
+    """Give CPU-heavy work more partitions when the input scans as very few splits.
 
     A small input stored in few files scans as a few splits, which would leave
     most cores idle while records are parsed. Below ``min_partitions`` (default:
-    the cluster's default parallelism) rows are spread round-robin; a large
-    input already scans as many splits and is left as it is, with no shuffle.
+    the cluster's default parallelism) rows are spread round-robin over at most
+    ``max_fanout`` times as many partitions, so a small increment on a large
+    cluster does not turn into thousands of tiny tasks. A large input already
+    scans as many splits and is left as it is, with no shuffle. Where the
+    partition count cannot be inspected, the input is left as it is.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if current < target:
+        return df.repartition(min(target, current * max_fanout))
     return df

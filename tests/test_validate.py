@@ -90,3 +90,13 @@ def test_prefix_filter_reaches_the_scan(spark, scratch):
     lines_df(spark).write.parquet(path)
     plan = v.record_lines(spark.read.parquet(path), PREFIX)._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(object_key," in plan
+
+
+def test_spread_only_fans_out_small_inputs(spark):
+    from lakegate.operators.sizing import spread
+
+    small = spark.range(10).coalesce(1)
+    assert spread(small, min_partitions=64).rdd.getNumPartitions() == 8
+    assert spread(small, min_partitions=4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(16)
+    assert spread(wide, min_partitions=8) is wide
