@@ -71,7 +71,7 @@ def test_triage_outcomes(spark):
 
 def test_substring_matching_reproduces_plain_in(spark):
     df = files(spark, [(D + "Card/a.json", AS_OF), (D + "/a.json", AS_OF), (D + "Acme/a.json", AS_OF)])
-    allow = allowlist(spark, ("Jenji", "CardPro"))
+    allow = allowlist(spark, ("Tallyo", "CardFeed"))
     exact = {r["object_key"]: r["status"] for r in triage(df, allow, F.lit(AS_OF)).collect()}
     loose = {r["object_key"]: r["status"] for r in triage(df, allow, F.lit(AS_OF), match="substring").collect()}
     assert set(exact.values()) == {"Rejected"}

@@ -56,10 +56,10 @@ def test_filter_rows_by_column_or_python_function(spark):
 
 
 def test_allowlist_semi_and_anti(spark):
-    allow = allowlist_from_string(spark, "Jenji,CardPro")
-    files = spark.createDataFrame([("Jenji",), ("jenji",), ("Card",), ("CardPro",), ("",)], "source_id string")
-    assert sorted(r[0] for r in allowlist_semi(files, allow).collect()) == ["CardPro", "Jenji"]
-    assert sorted(r[0] for r in allowlist_anti(files, allow).collect()) == ["", "Card", "jenji"]
+    allow = allowlist_from_string(spark, "Tallyo,CardFeed")
+    files = spark.createDataFrame([("Tallyo",), ("tallyo",), ("Card",), ("CardFeed",), ("",)], "source_id string")
+    assert sorted(r[0] for r in allowlist_semi(files, allow).collect()) == ["CardFeed", "Tallyo"]
+    assert sorted(r[0] for r in allowlist_anti(files, allow).collect()) == ["", "Card", "tallyo"]
 
 
 def test_scan_manifest_of_an_empty_folder_is_empty(spark, scratch):
