@@ -33,7 +33,7 @@ def with_allowed(files: DataFrame, allowlist: DataFrame, match: str = "exact", s
     ``match="exact"`` compares ids exactly (case-sensitive, no trimming), through
     a broadcast left join against the distinct allowed ids. ``match="substring"``
     reproduces a plain ``in`` test against the comma-joined allowlist text, so
-    'Card' or '' pass when 'CardPro' is allowed.
+    'Card' or '' pass when 'CardFeed' is allowed.
     """
     if match == "exact":
         ids = allowed_ids(allowlist).select(F.col("source_id").alias("_allowed_id"))
