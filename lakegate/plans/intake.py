@@ -224,3 +224,13 @@ def archive_raw_deliveries(spark: SparkSession, data_dir: str, prefix: str = PEN
     root = lake.path("Bronze/RawData")
     file_sinks.write_raw_archive(lines, root, sources)
     return lines.groupBy("source_id", "dlv_dt", "object_key").agg(F.count(F.lit(1)).alias("line_count"))
+
+
+# Jobs runnable from the command line.
+JOBS = (
+    "triage_inventory",
+    "promote_settled",
+    "file_status_ledger",
+    "intake_end_to_end",
+    "archive_raw_deliveries",
+)

@@ -225,3 +225,19 @@ def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = inventory(spark, data_dir).select("object_key")
     return counts.join(listed, "object_key", "left_anti").select("object_key", "lines")
 
+
+# Jobs runnable from the command line.
+JOBS = (
+    "parse_object_keys",
+    "list_prefix_files",
+    "settled_files",
+    "tag_lookup",
+    "tag_upsert",
+    "tag_update_if",
+    "held_placeholders",
+    "unknown_source_files",
+    "stuck_deliveries",
+    "pending_backlog_by_zone",
+    "empty_deliveries",
+    "orphan_lines",
+)

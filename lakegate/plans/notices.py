@@ -262,3 +262,16 @@ def unannounced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     announced = parse_notices(notices(spark, data_dir)).select("object_key").distinct()
     return listed.join(announced, "object_key", "left_anti").select("object_key", "last_modified", "size")
+
+
+# Jobs runnable from the command line.
+JOBS = (
+    "parse_arrivals",
+    "triage_arrivals",
+    "delivery_error_report",
+    "daily_intake_by_source",
+    "notice_redeliveries",
+    "arrival_latency_quantiles",
+    "reconcile_notices_inventory",
+    "unannounced_files",
+)

@@ -51,3 +51,10 @@ def currency_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("currency") == normalised).alias("canonical"),
         "good_rows",
     )
+
+
+# Jobs runnable from the command line.
+JOBS = (
+    "late_records_by_file",
+    "currency_variants",
+)

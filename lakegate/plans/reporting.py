@@ -202,3 +202,15 @@ def expense_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     current = spark.table(table)
     return current.where(~F.col("eventtype").eqNullSafe(F.lit(DELETED))).select("expenseid", *EXPENSE_STATE_COLUMNS)
 
+
+# Jobs runnable from the command line.
+JOBS = (
+    "sum_valid_total",
+    "preview_valid",
+    "valid_totals_by_currency_day",
+    "top_sellers_by_total",
+    "approx_top_sellers",
+    "approx_distinct_cards_by_day",
+    "approx_amount_quantiles_by_currency",
+    "expense_latest_state",
+)

@@ -105,3 +105,10 @@ def route_by_user_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     records = v.read_transactions(inputs.pending_lines(spark, data_dir), rules).where(~F.col("malformed"))
     routed = routing.route_with_python(records.select("object_key", "oid", *USER_COLUMNS), USER_COLUMNS, expense_checks())
     return routed.select("object_key", "oid", "group_name")
+
+
+# Jobs runnable from the command line.
+JOBS = (
+    "route_records",
+    "route_by_user_predicate",
+)

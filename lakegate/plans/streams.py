@@ -66,3 +66,12 @@ def incremental_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     q = stream_validation.start_incremental_validate(lines, rules, out, lake.path("_checkpoints/validate"))
     sinks.run_available(q, RUN_TIMEOUT_SECONDS)
     return stream_validation.verdicts(spark, out)
+
+
+# Jobs runnable from the command line.
+JOBS = (
+    "stream_triage",
+    "stream_intake_counts",
+    "stream_rule_failures",
+    "incremental_validate",
+)

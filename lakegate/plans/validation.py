@@ -317,3 +317,18 @@ def partition_by_txn_date(spark: SparkSession, data_dir: str, copy_rejected: boo
     schema = StructType(good.schema.fields)
     written = spark.read.schema(schema).parquet(target)
     return written.groupBy("txn_dt").agg(F.count(F.lit(1)).alias("good_rows"))
+
+
+# Jobs runnable from the command line.
+JOBS = (
+    "read_transactions",
+    "validate_deliveries",
+    "valid_records",
+    "rejected_records",
+    "rule_failure_report",
+    "reject_reasons_by_file",
+    "schema_drift_by_file",
+    "duplicate_records",
+    "evolve_valid_table",
+    "partition_by_txn_date",
+)

@@ -104,3 +104,10 @@ def test_file_names_with_plus_percent_and_spaces(spark, scratch):
     assert keys == ["A/ArrivalHub/Delivered/Src/" + name]
     lines = scan_lines(spark, os.path.join(root, "A/ArrivalHub/Delivered/Src")).collect()
     assert lines[0]["object_key"].endswith("/" + name)
+
+
+def test_every_listed_job_is_a_function():
+    from lakegate.__main__ import jobs
+
+    found = jobs()
+    assert len(found) == 52 and all(callable(f) for f in found.values())
