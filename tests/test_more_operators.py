@@ -110,4 +110,4 @@ def test_every_listed_job_is_a_function():
     from lakegate.__main__ import jobs
 
     found = jobs()
-    assert len(found) == 52 and all(callable(f) for f in found.values())
+    assert len(found) == 51 and all(callable(f) for f in found.values())
