@@ -58,12 +58,15 @@ def field(record: ColumnLike, *names: str) -> Column:
     return F.try_variant_get(as_col(record), _path(*names), "variant")
 
 
-def json_kind(value: ColumnLike) -> Column:
-    """JSON kind of a VARIANT value; SQL NULL for a missing field."""
-    v = as_col(value)
-    kind = F.schema_of_variant(v)
+def kind_of_schema(schema: ColumnLike) -> Column:
+    """JSON kind from a value's ``schema_of_variant`` text; NULL stays NULL.
+
+    Keeping the schema text in its own column lets Spark compute it once per
+    value: expressions repeated inside CASE branches are not shared.
+    """
+    kind = as_col(schema)
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(kind.isNull(), F.lit(None).cast("string"))
         .when(kind == "VOID", F.lit(KIND_NULL))
         .when(kind == "STRING", F.lit(KIND_STRING))
         .when(kind == "BOOLEAN", F.lit(KIND_BOOLEAN))
@@ -73,6 +76,11 @@ def json_kind(value: ColumnLike) -> Column:
     )
 
 
+def json_kind(value: ColumnLike) -> Column:
+    """JSON kind of a VARIANT value; SQL NULL for a missing field."""
+    return kind_of_schema(F.schema_of_variant(as_col(value)))
+
+
 def string_value(record: ColumnLike, *names: str) -> Column:
     """The field's value when it is a JSON string, else NULL."""
     v = field(record, *names)

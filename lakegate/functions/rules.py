@@ -117,6 +117,23 @@ def check(rule: FieldRule, value: ColumnLike, kind: ColumnLike) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def check_value(rule: FieldRule, typed_value: ColumnLike, kind: ColumnLike) -> Column:
+    """As ``check``, from the field's already typed value (see ``typed``) and kind."""
+    kind = as_col(kind)
+    value = as_col(typed_value)
+    if rule.check_kind == "string":
+        ok = kind == records.KIND_STRING
+    elif rule.check_kind in ("timestamp", "number"):
+        ok = (kind == records.KIND_STRING) & value.rlike(python_match_pattern(rule.pattern))
+    else:
+        ok = kind == records.KIND_NUMBER
+        if rule.min_value is not None:
+            ok = ok & (value >= F.lit(rule.min_value))
+        if rule.max_value is not None:
+            ok = ok & (value <= F.lit(rule.max_value))
+    return F.coalesce(ok, F.lit(False))
+
+
 def typed(rule: FieldRule, value: ColumnLike, kind: ColumnLike) -> Column:
     """The field read with the type its rule implies: text (strings, and the text of
     numbers and booleans), or a double for ranges (JSON numbers only)."""
@@ -130,6 +147,16 @@ def typed(rule: FieldRule, value: ColumnLike, kind: ColumnLike) -> Column:
     )
 
 
+def typed_text(rule: FieldRule, text: ColumnLike, kind: ColumnLike) -> Column:
+    """As ``typed``, from the field read as text (a JSON string's value, or the
+    text of any other value) and its kind."""
+    kind = as_col(kind)
+    text = as_col(text)
+    if rule.check_kind == "range":
+        return F.when(kind == records.KIND_NUMBER, text.try_cast("double"))
+    return F.when(kind.isin(records.KIND_STRING, records.KIND_NUMBER, records.KIND_BOOLEAN), text)
+
+
 def rule_passes(record: ColumnLike, rule: FieldRule) -> Column:
     """Does the record (a parsed VARIANT) pass this rule?"""
     value = records.field(record, rule.field)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakegate.functions import records
 from lakegate.functions.common import is_blank
-from lakegate.functions.rules import FieldRule, check, typed
+from lakegate.functions.rules import FieldRule, check_value, typed_text
 from lakegate.operators.fence import fence
 
 # Folder of files awaiting validation for the expense source.
@@ -55,22 +55,48 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def with_rule_fields(parsed: DataFrame, rules: list[FieldRule], record: str = "record") -> DataFrame:
-    """Add ``_fields`` (every rule field and ``_id`` as VARIANT) and ``_kind<i>`` per rule.
+# Strict JSON: Spark's reader would otherwise accept single-quoted strings and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+CORRUPT = "_corrupt_record"
 
-    The record is cast once to a struct of the named fields (names match
-    exactly), and each field's JSON kind is computed once, in its own
-    projection, so that rule checks and typed values share it.
-    """
-    names = list(dict.fromkeys([ID_FIELD] + [r.field for r in rules]))
-    struct_type = "struct<" + ", ".join(f"{_quoted(n)}: variant" for n in names) + ">"
-    fields = parsed.withColumn("_fields", F.try_variant_get(F.col(record), "$", struct_type))
-    kinds = [records.json_kind(F.col("_fields")[r.field]).alias(f"_kind{i}") for i, r in enumerate(rules)]
-    return fields.select("*", *kinds)
 
+def with_rule_fields(lines: DataFrame, rules: list[FieldRule], line_col: str = "line") -> DataFrame:
+    """Add ``malformed`` and, per rule, the field's JSON kind ``_kind<i>`` and typed value ``_value<i>``.
 
-def _value(rule: FieldRule) -> Column:
-    return F.col("_fields")[rule.field]
+    Two streaming JSON passes read only the named fields (exact names, the last
+    value of a repeated key): one keeps each field as a VARIANT, which tells its
+    JSON kind, and one reads each as text, which gives its value. A line that
+    is not one JSON object is marked malformed by the first pass. Kinds and
+    values are computed once, in their own projections, and shared by the rule
+    checks and the typed columns.
+    """
+    names = list(dict.fromkeys([ID_FIELD] + [r.field for r in rules]))
+    variant_schema = "struct<" + ", ".join(f"{_quoted(n)}: variant" for n in names) + f", {CORRUPT}: string>"
+    text_schema = "struct<" + ", ".join(f"{_quoted(r.field)}: string" for r in rules) + ">"
+    line = F.col(line_col)
+    parsed = fence(
+        lines.select(
+            "*",
+            F.from_json(line, variant_schema, {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT}).alias("_fields"),
+            F.from_json(line, text_schema, STRICT_JSON).alias("_texts"),
+        )
+    )
+    oid = F.try_variant_get(F.col("_fields")[ID_FIELD], "$['oid']", "variant")
+    flagged = parsed.select(
+        "*",
+        (F.col("_fields").isNull() | F.col(f"_fields.{CORRUPT}").isNotNull()).alias("malformed"),
+        oid.alias("_oid_value"),
+    )
+    schemas = flagged.select(
+        "*",
+        F.schema_of_variant("_oid_value").alias("_oid_schema"),
+        *[F.schema_of_variant(F.col("_fields")[r.field]).alias(f"_schema{i}") for i, r in enumerate(rules)],
+    )
+    kinds = schemas.select(
+        "*", *[records.kind_of_schema(f"_schema{i}").alias(f"_kind{i}") for i in range(len(rules))]
+    )
+    values = [typed_text(r, F.col("_texts")[r.field], f"_kind{i}").alias(f"_value{i}") for i, r in enumerate(rules)]
+    return kinds.select("*", *values)
 
 
 def failed_rules(rules: list[FieldRule], malformed: str = "malformed") -> Column:
@@ -78,17 +104,22 @@ def failed_rules(rules: list[FieldRule], malformed: str = "malformed") -> Column
 
     Needs the columns added by ``with_rule_fields``.
     """
-    misses = [F.when(~check(r, _value(r), f"_kind{i}"), F.lit(r.field)) for i, r in enumerate(rules)]
-    return F.when(F.col(malformed), F.array(F.lit(MALFORMED))).otherwise(F.array_compact(F.array(*misses)))
+    none = F.array().cast("array<string>")
+    misses = [
+        F.when(check_value(r, f"_value{i}", f"_kind{i}"), none).otherwise(F.array(F.lit(r.field)))
+        for i, r in enumerate(rules)
+    ]
+    return F.when(F.col(malformed), F.array(F.lit(MALFORMED))).otherwise(F.concat(*misses))
 
 
 def typed_fields(rules: list[FieldRule]) -> list[Column]:
     """One column per rule field, typed by its rule; needs ``with_rule_fields``."""
-    return [typed(r, _value(r), f"_kind{i}").cast(r.column_type).alias(r.field) for i, r in enumerate(rules)]
+    return [F.col(f"_value{i}").cast(r.column_type).alias(r.field) for i, r in enumerate(rules)]
 
 
 def _oid() -> Column:
-    return records.string_value(F.col("_fields")[ID_FIELD], "oid")
+    """``_id.oid`` when it is a JSON string; needs ``with_rule_fields``."""
+    return F.when(F.col("_oid_schema") == "STRING", F.try_variant_get("_oid_value", "$", "string"))
 
 
 def read_transactions(lines: DataFrame, rules: list[FieldRule]) -> DataFrame:
@@ -96,7 +127,7 @@ def read_transactions(lines: DataFrame, rules: list[FieldRule]) -> DataFrame:
 
     Columns: ``object_key, oid, <rule fields>, malformed, raw_line``.
     """
-    parsed = with_rule_fields(parse_records(lines), rules)
+    parsed = with_rule_fields(lines, rules)
     return fence(
         parsed.select(
             "object_key",
@@ -108,25 +139,32 @@ def read_transactions(lines: DataFrame, rules: list[FieldRule]) -> DataFrame:
     )
 
 
-def validate(lines: DataFrame, rules: list[FieldRule], keep_record: bool = False) -> DataFrame:
+def validate(lines: DataFrame, rules: list[FieldRule], keep_extras: bool = False) -> DataFrame:
     """Apply the rules to every line.
 
     Columns: ``object_key, oid, <rule fields>, failed_rules, verdict, malformed,
-    raw_line`` and, with ``keep_record``, the parsed ``record`` for later use of
-    fields that no rule names.
+    raw_line`` and, with ``keep_extras``, ``extras``: the good record's fields
+    that no rule names, with a non-null value (a ``map<string, variant>``).
+    Only good lines are parsed a second time for that.
     """
-    parsed = with_rule_fields(parse_records(lines), rules).withColumn("failed_rules", failed_rules(rules))
+    parsed = with_rule_fields(lines, rules).withColumn("failed_rules", failed_rules(rules))
+    verdict = F.when(F.size("failed_rules") == 0, F.lit(GOOD)).otherwise(F.lit(REJECTED))
     cols = [
         "object_key",
         _oid().alias("oid"),
         *typed_fields(rules),
         "failed_rules",
-        F.when(F.size("failed_rules") == 0, F.lit(GOOD)).otherwise(F.lit(REJECTED)).alias("verdict"),
+        verdict.alias("verdict"),
         "malformed",
         F.col("line").alias("raw_line"),
     ]
-    if keep_record:
-        cols.append("record")
+    if keep_extras:
+        known = [ID_FIELD] + [r.field for r in rules]
+        other_keys = F.array_except(F.json_object_keys("line"), F.array(*[F.lit(k) for k in known]))
+        fields = records.top_level_fields(records.parse_line("line"))
+        extras = F.map_filter(fields, lambda k, x: ~k.isin(*known) & ~F.is_variant_null(x))
+        # Key names are cheap to list; only records that carry other fields are parsed whole.
+        cols.append(F.when((verdict == GOOD) & (F.size(other_keys) > 0), extras).alias("extras"))
     return fence(parsed.select(*cols))
 
 

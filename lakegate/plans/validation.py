@@ -91,12 +91,8 @@ def run_validation(
     """
     table = ensure_validated_table(spark, lake, rules, source_id)
     fields = [r.field for r in rules]
-    validated = v.validate(spread(lines), rules, keep_record=True)
+    validated = v.validate(spread(lines), rules, keep_extras=True)
     is_good = F.col("verdict") == v.GOOD
-    known = known_fields(rules)
-    extras = F.map_filter(
-        records.top_level_fields("record"), lambda k, x: ~k.isin(*known) & ~F.is_variant_null(x)
-    )
     staged_path = lake.path("_staging/validation", uuid.uuid4().hex)
     (
         validated.select(
@@ -106,7 +102,7 @@ def run_validation(
             "failed_rules",
             "malformed",
             F.when(~is_good, F.col("raw_line")).alias("raw_line"),
-            F.when(is_good, extras).alias("extras"),
+            "extras",
             "verdict",
         )
         .write.partitionBy("verdict")
