@@ -1,9 +1,9 @@
 """Column expressions over raw JSON Lines records.
 
-Lines are parsed once into a ``VARIANT`` value. That keeps the JSON kind of
-every field (string, number, boolean, object, array, null), matches field names
-exactly (case matters), and lets a repeated key take its last value. Nothing
-leaves the JVM.
+A whole line parses into a ``VARIANT`` value, and a single field's value can
+be kept as one. That keeps the JSON kind of every field (string, number,
+boolean, object, array, null), matches field names exactly (case matters), and
+lets a repeated key take its last value. Nothing leaves the JVM.
 """
 
 from __future__ import annotations
