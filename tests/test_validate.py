@@ -33,6 +33,8 @@ LINES = [
     "[]",
     "null",
     "   ",
+    "{'seller': 'S', 'time': '2024-01-02T03:04:05.678Z', 'taxrecoverable': 0.5, 'total': '1'}",  # not JSON
+    '{"seller": "S", "time": "2024-01-02T03:04:05.678Z", "taxrecoverable": NaN, "total": "1"}',  # not JSON
 ]
 
 
@@ -54,6 +56,8 @@ def test_verdicts_and_failed_rules(spark):
         ("rejected", ["_malformed"]),
         ("rejected", ["_malformed"]),
         ("rejected", ["_malformed"]),
+        ("rejected", ["_malformed"]),
+        ("rejected", ["_malformed"]),
     ]
     assert out[0]["oid"] == "a1" and out[7]["oid"] is None
 
