@@ -22,7 +22,7 @@ from lakegate.plans.reporting import total_summary
 from lakegate.plans.validation import run_validation
 from lakegate.sinks import files as file_sinks
 from lakegate.sources import tables
-from lakegate.sources.allowlist import allowed_ids
+from lakegate.sources.allowlist import MAX_BROADCAST_SOURCES, allowed_ids
 from lakegate.workspace import Lake
 
 # Clock reading of the runs over the listing snapshot.
@@ -220,7 +220,10 @@ def archive_raw_deliveries(spark: SparkSession, data_dir: str, prefix: str = PEN
     files = files.join(allowed_ids(allow), "source_id", "left_semi")
     files = bounded_broadcast(files, MAX_BROADCAST_FILES)
     lines = inputs.table(spark, data_dir, tables.TXN_LINES).join(files, "object_key", "inner")
-    sources = sorted(r["source_id"] for r in allowed_ids(allow).collect())
+    found = files.select("source_id").distinct().limit(MAX_BROADCAST_SOURCES + 1).collect()
+    if len(found) > MAX_BROADCAST_SOURCES:
+        raise ValueError("more allowed sources than an allowlist may hold")
+    sources = sorted(r["source_id"] for r in found)
     root = lake.path("Bronze/RawData")
     file_sinks.write_raw_archive(lines, root, sources)
     return lines.groupBy("source_id", "dlv_dt", "object_key").agg(F.count(F.lit(1)).alias("line_count"))
