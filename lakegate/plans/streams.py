@@ -12,6 +12,7 @@ from lakegate.plans import inputs
 from lakegate.session import prepare
 from lakegate.sources import tables
 from lakegate.streaming import sinks
+from lakegate.streaming.state import prefer_rocksdb
 from lakegate.streaming import triage as stream_triage_ops
 from lakegate.streaming import validation as stream_validation
 from lakegate.workspace import Lake
@@ -23,6 +24,7 @@ RUN_TIMEOUT_SECONDS = 3600
 def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage notifications as a stream; the result is every file the stream triaged."""
     prepare(spark)
+    prefer_rocksdb(spark)
     lake = Lake.fresh(spark, "stream_triage")
     notices = tables.stream_table(spark, data_dir, tables.ARRIVAL_NOTICES)
     allow = inputs.table(spark, data_dir, tables.SOURCE_ALLOWLIST)
@@ -35,6 +37,7 @@ def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of triaged files per source and status, after the whole stream."""
     prepare(spark)
+    prefer_rocksdb(spark)
     lake = Lake.fresh(spark, "stream_counts")
     notices = tables.stream_table(spark, data_dir, tables.ARRIVAL_NOTICES)
     allow = inputs.table(spark, data_dir, tables.SOURCE_ALLOWLIST)
@@ -47,6 +50,7 @@ def stream_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-rule failure counts kept current over streamed lines, after the whole stream."""
     prepare(spark)
+    prefer_rocksdb(spark)
     rules = inputs.txn_rules(spark, data_dir)
     lake = Lake.fresh(spark, "stream_failures")
     lines = tables.stream_table(spark, data_dir, tables.TXN_LINES)
