@@ -2,8 +2,9 @@
 
 Every rule is a JVM-side column expression, evaluated once per line; nothing
 shuffles. Parsed and validated columns pass an optimizer fence, so that later
-filters (on the verdict, say) do not re-parse. The verdict of a line depends only on its
-text, so good and rejected rows always partition the input, repeats included.
+filters (on the verdict, say) do not re-parse. The verdict of a line depends
+only on its text, so good and rejected rows always partition the input,
+repeats included.
 """
 
 from __future__ import annotations
