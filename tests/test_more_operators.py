@@ -111,3 +111,12 @@ def test_every_listed_job_is_a_function():
 
     found = jobs()
     assert len(found) == 51 and all(callable(f) for f in found.values())
+
+
+def test_command_line_runner_writes_a_result(spark, sf0001, scratch):
+    from lakegate.__main__ import main
+
+    out = os.path.join(scratch, "out")
+    assert main(["rule_failure_report", sf0001, "--out", out, "--format", "json"]) == 0
+    rows = spark.read.json(out).collect()
+    assert len(rows) == 14 and {"rule_id", "failed_lines"} <= set(rows[0].asDict())
