@@ -59,12 +59,12 @@ def _typed(field: str, kind: str) -> str:
 
 _FAILS = ", ".join(f"CASE WHEN NOT ({_passes(f, k, a)}) THEN '{f}' END" for f, k, a in TXN_RULES)
 
-# Every non-blank line of the files awaiting validation, with its verdict.
-VALIDATED = f"""
+def validated_from(lines_sql: str) -> str:
+    """CTEs ending in ``v``: every non-blank line of ``lines_sql`` (``object_key, line``) with its verdict."""
+    return f"""
 WITH l AS (
-    SELECT object_key, line FROM txn_lines
-    WHERE starts_with(object_key, 'DataLakeV1/ArrivalHub/PendingValidations/Tallyo/')
-      AND NOT regexp_matches(line, '^\\s*$')),
+    SELECT object_key, line FROM ({lines_sql}) AS src
+    WHERE NOT regexp_matches(line, '^\\s*$')),
 j AS (
     SELECT object_key, line, CASE WHEN json_valid(line) THEN line END AS valid_json FROM l),
 p AS (
@@ -81,6 +81,13 @@ v AS (
     FROM q)
 """
 
+
+# Every non-blank line of the files awaiting validation, with its verdict.
+VALIDATED = validated_from(
+    "SELECT object_key, line FROM txn_lines "
+    "WHERE starts_with(object_key, 'DataLakeV1/ArrivalHub/PendingValidations/Tallyo/')"
+)
+
 _FIELD_LIST = ", ".join(FIELDS)
 
 VALIDATE_DELIVERIES = VALIDATED + "SELECT object_key, oid, verdict, failed_rules FROM v"
@@ -105,7 +112,7 @@ FROM r
 )
 
 REJECT_REASONS_BY_FILE = (
-    VALIDATED.replace("AND NOT regexp_matches(line, '^\\s*$')", "")
+    VALIDATED.replace("WHERE NOT regexp_matches(line, '^\\s*$')", "")
     + """
 SELECT object_key,
        count(*) FILTER (WHERE NOT regexp_matches(line, '^\\s*$') AND verdict = 'good') AS good_lines,
