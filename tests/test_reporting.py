@@ -23,6 +23,6 @@ def test_total_reads_amount_text_exactly(spark):
 
 def test_seller_totals_trim_and_skip_empty_sellers(spark):
     # Made-up sellers for the test, padded with ordinary and non-breaking spaces.
-    df = spark.createDataFrame([(" Shop ", "1.00"), ("Shop ", "2.00"), ("  ", "3.00"), ("", "4.00"), ("shop", "5.00")], "seller string, total string")
+    df = spark.createDataFrame([(" Shop ", "1.00"), ("Shop\u00a0", "2.00"), ("  ", "3.00"), ("", "4.00"), ("shop", "5.00")], "seller string, total string")
     got = {r["seller"]: (r["spend"], r["good_rows"]) for r in seller_totals(df).collect()}
     assert got == {"Shop": (Decimal("3.00"), 2), "shop": (Decimal("5.00"), 1)}
