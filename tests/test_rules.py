@@ -62,7 +62,7 @@ def test_unknown_kind_is_refused():
         FieldRule(1, "x", "number")
 
 
-alphabet = st.sampled_from(list("0123456789.+-eZT:,\n\r x") + [" ", "\u0085"])
+alphabet = st.sampled_from(list("0123456789.+-eZT:,\n\r x") + ["\u2028", "\u0085"])
 
 
 @settings(max_examples=60, deadline=None)
