@@ -155,7 +155,6 @@ def find_items(
 ) -> DataFrame:
     """Per text: ``n_words``, the word ``spans`` shared with items, and those ``items``."""
     spark = docs.sparkSession
-    folder = run_folder(spark, "items")
     fields = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
     carried = docs.select(*[docs[c] for c in keep], docs[text].alias("__text"))
     found = None
@@ -181,7 +180,7 @@ def find_items(
         before = ["__spans", "__items"] if found is not None else []
         found = map_texts(carried, [*keep, *["__text"] * bool(following)], ["__text", *before], fields, make)
         if following:
-            found = saved(found, f"{folder}/block-{sent.id}")
+            found = saved(found, run_folder(spark, "items"))
         block = following
     return found
 
