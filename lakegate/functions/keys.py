@@ -88,30 +88,6 @@ def object_uri(bucket: ColumnLike, key: ColumnLike, scheme: str = "s3") -> Colum
     return F.concat(F.lit(f"{scheme}://"), as_col(bucket), F.lit("/"), as_col(key))
 
 
-def prefix_name(
-    name: ColumnLike,
-    clock: ColumnLike,
-    sep: str = "_",
-    iso_dt: bool = False,
-    iso_tm: bool = False,
-    uu_id: ColumnLike | None = None,
-) -> Column:
-    """Prepend date, time and a UUID, in that order and each optional, to a file name.
-
-    ``clock`` is one UTC timestamp reading shared by date and time; ``uu_id`` is a
-    column (``F.expr('uuid()')`` for a random one) or None to leave it out.
-    """
-    parts: list[Column] = []
-    if iso_dt:
-        parts.append(F.date_format(as_col(clock), "yyyyMMdd"))
-    if iso_tm:
-        parts.append(F.date_format(as_col(clock), "HHmmss"))
-    if uu_id is not None:
-        parts.append(as_col(uu_id))
-    parts.append(as_col(name))
-    return F.concat_ws(sep, *parts)
-
-
 def format_iso_millis(ts: ColumnLike) -> Column:
     """Render a timestamp as 'yyyy-MM-ddTHH:mm:ss.SSSZ', truncated to milliseconds."""
     return F.date_format(as_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")

@@ -104,11 +104,12 @@ def approx_distinct_cards_by_day(spark: SparkSession, data_dir: str) -> DataFram
 
     A theta sketch per day merges map-side like any partial aggregate; unlike
     HyperLogLog it stays exact for small days, where one lost card would
-    already be a large relative error.
+    already be a large relative error. Sketches skip empty texts, so each card
+    text gets a character in front.
     """
     good = good_records(spark, data_dir)
     agg = good.groupBy(txn_date().alias("txn_dt")).agg(
-        F.theta_sketch_agg("cardprivatepan", DISTINCT_LG_ENTRIES).alias("sketch"),
+        F.theta_sketch_agg(F.concat(F.lit("="), "cardprivatepan"), DISTINCT_LG_ENTRIES).alias("sketch"),
         F.count(F.lit(1)).alias("good_rows"),
     )
     return agg.select("txn_dt", F.theta_sketch_estimate("sketch").cast("bigint").alias("cards"), "good_rows")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,13 @@ from lakegate.plans.validation import good_records
 LARGE_AMOUNT = 1000
 
 
-def amount_value(text: str) -> Column:
-    """An amount as an exact decimal for comparisons (12 fractional digits, or whole units when longer)."""
+def amount_holds(text: str, test: Callable[[Column], Column]) -> Column:
+    """Whether an amount passes ``test`` as an exact decimal (12 fractional digits, or whole units when longer).
+
+    Each cast is tested on its own: one common type for both would round to whole units.
+    """
     t = amount_text(text)
-    return F.coalesce(t.try_cast("decimal(38,12)"), t.try_cast("decimal(38,0)"))
+    return F.coalesce(test(t.try_cast("decimal(38,12)")), test(t.try_cast("decimal(38,0)")))
 
 
 def folded_text(c: str) -> Column:
@@ -29,11 +32,10 @@ def folded_text(c: str) -> Column:
 
 def transaction_groups() -> Mapping[str, Column]:
     """The fixed groups: euro spend, large amounts, refunds and fuel."""
-    value = amount_value("total")
     return {
         "eur": F.col("currency") == "EUR",
-        "large": value >= F.lit(LARGE_AMOUNT),
-        "refund": value < F.lit(0),
+        "large": amount_holds("total", lambda value: value >= LARGE_AMOUNT),
+        "refund": amount_holds("total", lambda value: value < 0),
         "fuel": folded_text("category") == "fuel",
     }
 

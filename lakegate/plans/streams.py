@@ -17,9 +17,6 @@ from lakegate.streaming import triage as stream_triage_ops
 from lakegate.streaming import validation as stream_validation
 from lakegate.workspace import Lake
 
-# Upper bound on one run over the available input.
-RUN_TIMEOUT_SECONDS = 3600
-
 
 def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage notifications as a stream; the result is every file the stream triaged."""
@@ -30,7 +27,7 @@ def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     allow = inputs.table(spark, data_dir, tables.SOURCE_ALLOWLIST)
     out = lake.path("stream")
     q = stream_triage_ops.start_stream_triage(notices, allow, out, lake.path("_checkpoints/triage"))
-    sinks.run_available(q, RUN_TIMEOUT_SECONDS)
+    sinks.run_available(q)
     return stream_triage_ops.triaged_files(spark, out)
 
 
@@ -43,7 +40,7 @@ def stream_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     allow = inputs.table(spark, data_dir, tables.SOURCE_ALLOWLIST)
     out = lake.path("stream")
     q = stream_triage_ops.start_intake_counts(notices, allow, out, lake.path("_checkpoints/counts"))
-    sinks.run_available(q, RUN_TIMEOUT_SECONDS)
+    sinks.run_available(q)
     return stream_triage_ops.current_counts(spark, out)
 
 
@@ -56,7 +53,7 @@ def stream_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.stream_table(spark, data_dir, tables.TXN_LINES)
     out = lake.path("stream")
     q = stream_validation.start_rule_failure_counts(lines, rules, out, lake.path("_checkpoints/failures"))
-    sinks.run_available(q, RUN_TIMEOUT_SECONDS)
+    sinks.run_available(q)
     return stream_validation.failure_report(spark, out, rules)
 
 
@@ -68,7 +65,7 @@ def incremental_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.stream_table(spark, data_dir, tables.TXN_LINES)
     out = lake.path("stream")
     q = stream_validation.start_incremental_validate(lines, rules, out, lake.path("_checkpoints/validate"))
-    sinks.run_available(q, RUN_TIMEOUT_SECONDS)
+    sinks.run_available(q)
     return stream_validation.verdicts(spark, out)
 
 

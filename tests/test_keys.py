@@ -50,17 +50,6 @@ def test_extension_and_scope_checks(spark):
     assert [r[0] for r in df.select(keys.has_json_extension("k")).collect()] == [True, True, False, False, False]
 
 
-def test_prefix_name_like_the_original_naming_helper(spark):
-    clock = F.lit(dt.datetime(2023, 5, 3, 8, 54, 17)).cast("timestamp")
-    uid = F.lit("abcd-1234")
-    assert one(spark, keys.prefix_name(F.col("v"), clock), "ThisValue.txt") == "ThisValue.txt"
-    assert one(spark, keys.prefix_name(F.col("v"), clock, iso_dt=True), "name.txt") == "20230503_name.txt"
-    assert one(spark, keys.prefix_name(F.col("v"), clock, iso_tm=True), "name.txt") == "085417_name.txt"
-    assert one(spark, keys.prefix_name(F.col("v"), clock, uu_id=uid), "name.txt") == "abcd-1234_name.txt"
-    got = one(spark, keys.prefix_name(F.col("v"), clock, sep="#", iso_dt=True, iso_tm=True, uu_id=uid), "name.txt")
-    assert got == "20230503#085417#abcd-1234#name.txt"
-
-
 def test_iso_millis_truncates(spark):
     ts = dt.datetime(2024, 1, 2, 3, 4, 5, 999999)
     got = one(spark, keys.format_iso_millis(F.col("v")), ts, "v timestamp")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegate.operators import routing
+from lakegate.plans.routing import transaction_groups
 
 
 def records(spark):
@@ -39,3 +40,11 @@ def test_a_failing_row_function_fails_the_job(spark):
 
     with pytest.raises(Exception, match="broken"):
         routing.route_with_python(records(spark), ["id"], {"broken": broken}).collect()
+
+
+def test_amount_groups_compare_exact_amounts(spark):
+    groups = transaction_groups()
+    rows = [("999.50",), ("1000",), ("-0.40",), ("0",), ("1" + "0" * 30,)]
+    df = spark.createDataFrame(rows, "total string")
+    got = df.select(groups["large"].alias("large"), groups["refund"].alias("refund")).collect()
+    assert [tuple(r) for r in got] == [(False, False), (True, False), (False, True), (False, False), (True, False)]

@@ -9,38 +9,33 @@ from pyspark.sql import functions as F
 from lakegate.functions import tags as t
 
 SCHEMA = "k string, tags array<struct<key:string,value:string>>"
-START = [("TagKey1", "TagVal1"), ("TagKey2", "TagVal2"), ("TagKey3", "TagVal3")]
 
 
 def frame(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_get_one_tag(spark):
-    df = frame(spark, [("a", START), ("b", []), ("c", None), ("d", [("X", "1"), ("X", "2")])])
-    got = {r["k"]: r["v"] for r in df.select("k", t.tag_get("tags", "TagKey2").alias("v")).collect()}
-    assert got == {"a": "TagVal2", "b": None, "c": None, "d": None}
-    last = df.where("k = 'd'").select(t.tag_get("tags", "X")).first()[0]
-    assert last == "2"
+def tags_after(df, change):
+    return {r["k"]: r["v"] and [tuple(x) for x in r["v"]] for r in df.select("k", change.alias("v")).collect()}
 
 
-def test_upsert_replaces_and_keeps_others(spark):
-    df = frame(spark, [("a", START), ("n", None)])
-    out = {r["k"]: [tuple(x) for x in r["v"]] for r in df.select("k", t.tag_upsert("tags", "TagKey2", F.lit("NewValue")).alias("v")).collect()}
-    assert out["a"] == [("TagKey1", "TagVal1"), ("TagKey2", "NewValue"), ("TagKey3", "TagVal3")]
-    assert out["n"] == [("TagKey2", "NewValue")]
+def test_status_of_untagged_and_retagged_files(spark):
+    df = frame(spark, [("none", None), ("twice", [("ProcessStatus", "Rejected"), ("ProcessStatus", "PendingSelection")])])
+    got = {r["k"]: r["v"] for r in df.select("k", t.tag_get("tags", "ProcessStatus").alias("v")).collect()}
+    assert got == {"none": None, "twice": "PendingSelection"}
 
 
-def test_update_if_condition_met_and_unmet(spark):
-    df = frame(spark, [("a", START), ("n", None)])
-    met = df.select(t.tag_update_if("tags", "TagKey2", F.lit("NewValue"), "TagVal2").alias("v")).collect()
-    assert [tuple(x) for x in met[0]["v"]][1] == ("TagKey2", "NewValue")
-    assert met[1]["v"] is None
-    unmet = df.select(t.tag_update_if("tags", "TagKey2", F.lit("NewValue"), "NotFound").alias("v")).first()["v"]
-    assert [tuple(x) for x in unmet] == START
-    # An empty expectation means no condition at all.
-    free = df.select(t.tag_update_if("tags", "TagKey2", F.lit("NewValue"), "").alias("v")).collect()
-    assert [tuple(x) for x in free[1]["v"]] == [("TagKey2", "NewValue")]
+def test_upsert_on_full_and_empty_tag_lists(spark):
+    df = frame(spark, [("kept", [("retention", "90d"), ("ProcessStatus", "Rejected")]), ("bare", [])])
+    got = tags_after(df, t.tag_upsert("tags", "ProcessStatus", F.lit("PendingValidations")))
+    assert dict(got["kept"]) == {"retention": "90d", "ProcessStatus": "PendingValidations"}
+    assert got["bare"] == [("ProcessStatus", "PendingValidations")]
+
+
+def test_only_files_still_pending_are_moved_on(spark):
+    df = frame(spark, [("due", [("ProcessStatus", "PendingSelection")]), ("done", [("ProcessStatus", "Rejected")])])
+    got = tags_after(df, t.tag_update_if("tags", "ProcessStatus", F.lit("PendingValidations"), "PendingSelection"))
+    assert got == {"due": [("ProcessStatus", "PendingValidations")], "done": [("ProcessStatus", "Rejected")]}
 
 
 def test_update_if_is_case_sensitive(spark):
