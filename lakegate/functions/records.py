@@ -36,13 +36,34 @@ def parse_line(line: ColumnLike) -> Column:
     return F.try_parse_json(as_col(line))
 
 
+def is_single_value(line: ColumnLike) -> Column:
+    """True when the line is one JSON value and nothing else.
+
+    Spark's JSON readers stop at the end of the first value. Set into an array,
+    any text after that value breaks the array or changes its length.
+    """
+    text = as_col(line)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+
+
+# What precedes a number outside of JSON strings, and the number.
+NUMBER_TOKEN = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quote_numbers(line: ColumnLike) -> Column:
+    """The JSON text with each number turned into a string, which keeps its spelling (``12.50``, ``1e3``)."""
+    return F.regexp_replace(as_col(line), NUMBER_TOKEN, '$1"$2"')
+
+
 def is_json_object(line: ColumnLike, parsed: ColumnLike) -> Column:
     """True when the line parses and its value is a JSON object.
 
     A valid JSON text whose first non-blank character is '{' is an object, so
     this needs no second walk over the parsed value.
     """
-    return as_col(parsed).isNotNull() & as_col(line).rlike(r"^[ \t\r\n]*\{")
+    return as_col(parsed).isNotNull() & as_col(line).rlike(r"^[ \t\r\n]*\{") & is_single_value(line)
 
 
 def _path(*names: str) -> str:
@@ -87,23 +108,6 @@ def string_value(record: ColumnLike, *names: str) -> Column:
     return F.when(json_kind(v) == KIND_STRING, F.try_variant_get(v, "$", "string"))
 
 
-def text_value(record: ColumnLike, *names: str) -> Column:
-    """A JSON string's value, or the text of a JSON number or boolean; else NULL.
-
-    Objects, arrays, JSON null and missing fields give NULL.
-    """
-    v = field(record, *names)
-    return F.when(
-        json_kind(v).isin(KIND_STRING, KIND_NUMBER, KIND_BOOLEAN), F.try_variant_get(v, "$", "string")
-    )
-
-
-def number_value(record: ColumnLike, *names: str) -> Column:
-    """The field's value as a double when it is a JSON number, else NULL."""
-    v = field(record, *names)
-    return F.when(json_kind(v) == KIND_NUMBER, F.try_variant_get(v, "$", "double"))
-
-
 def top_level_fields(record: ColumnLike) -> Column:
     """The object's fields as ``map<string, variant>`` (NULL unless an object)."""
     return F.try_variant_get(as_col(record), "$", "map<string,variant>")

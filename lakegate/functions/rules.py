@@ -28,9 +28,6 @@ from lakegate.functions.common import ColumnLike, as_col
 
 RULE_KINDS = ("string", "timestamp", "number", "range")
 
-# A rule set is configuration: refuse one that is clearly not.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class FieldRule:
@@ -61,8 +58,7 @@ def python_match_pattern(pattern: str) -> str:
 def load_rules(rules_df: DataFrame, rule_set: str | None = None) -> list[FieldRule]:
     """Read a rule set into the planner, ordered by ``rule_id``.
 
-    The rule table is configuration, bounded by ``MAX_RULES``; reading it lets
-    Catalyst compile all rules into one projection.
+    Reading the rule table lets Catalyst compile all rules into one projection.
     """
     df = rules_df
     if rule_set is not None:
@@ -70,11 +66,8 @@ def load_rules(rules_df: DataFrame, rule_set: str | None = None) -> list[FieldRu
     rows = (
         df.select("rule_id", "field", "check_kind", "pattern", "min_value", "max_value")
         .orderBy("rule_id")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set holds more than {MAX_RULES} rules")
     if not rows:
         raise ValueError(f"rule set {rule_set!r} is empty")
     rules = [
@@ -94,32 +87,13 @@ def load_rules(rules_df: DataFrame, rule_set: str | None = None) -> list[FieldRu
     return rules
 
 
-def check(rule: FieldRule, value: ColumnLike, kind: ColumnLike) -> Column:
-    """Boolean column, never NULL: does a field's value pass the rule?
+def check_value(rule: FieldRule, typed_value: ColumnLike, kind: ColumnLike) -> Column:
+    """Boolean column, never NULL: does a field pass the rule?
 
-    ``value`` is the field as a VARIANT and ``kind`` its JSON kind (see
-    ``records.json_kind``), computed once per field and shared by all uses.
+    ``typed_value`` is the field's value (see ``typed_text``) and ``kind`` its
+    JSON kind (see ``records.json_kind``), computed once per field.
     """
     kind = as_col(kind)
-    value = as_col(value)
-    if rule.check_kind == "string":
-        ok = kind == records.KIND_STRING
-    elif rule.check_kind in ("timestamp", "number"):
-        text = F.try_variant_get(value, "$", "string")
-        ok = (kind == records.KIND_STRING) & text.rlike(python_match_pattern(rule.pattern))
-    else:
-        number = F.try_variant_get(value, "$", "double")
-        ok = kind == records.KIND_NUMBER
-        if rule.min_value is not None:
-            ok = ok & (number >= F.lit(rule.min_value))
-        if rule.max_value is not None:
-            ok = ok & (number <= F.lit(rule.max_value))
-    return F.coalesce(ok, F.lit(False))
-
-
-def check_value(rule: FieldRule, typed_value: ColumnLike, kind: ColumnLike) -> Column:
-    """As ``check``, from the field's already typed value (see ``typed``) and kind."""
-    kind = as_col(kind)
     value = as_col(typed_value)
     if rule.check_kind == "string":
         ok = kind == records.KIND_STRING
@@ -134,36 +108,14 @@ def check_value(rule: FieldRule, typed_value: ColumnLike, kind: ColumnLike) -> C
     return F.coalesce(ok, F.lit(False))
 
 
-def typed(rule: FieldRule, value: ColumnLike, kind: ColumnLike) -> Column:
+def typed_text(rule: FieldRule, text: ColumnLike, kind: ColumnLike) -> Column:
     """The field read with the type its rule implies: text (strings, and the text of
-    numbers and booleans), or a double for ranges (JSON numbers only)."""
-    kind = as_col(kind)
-    value = as_col(value)
-    if rule.check_kind == "range":
-        return F.when(kind == records.KIND_NUMBER, F.try_variant_get(value, "$", "double"))
-    return F.when(
-        kind.isin(records.KIND_STRING, records.KIND_NUMBER, records.KIND_BOOLEAN),
-        F.try_variant_get(value, "$", "string"),
-    )
-
+    numbers and booleans), or a double for ranges (JSON numbers only).
 
-def typed_text(rule: FieldRule, text: ColumnLike, kind: ColumnLike) -> Column:
-    """As ``typed``, from the field read as text (a JSON string's value, or the
-    text of any other value) and its kind."""
+    ``text`` is a JSON string's value, or the text of any other value.
+    """
     kind = as_col(kind)
     text = as_col(text)
     if rule.check_kind == "range":
         return F.when(kind == records.KIND_NUMBER, text.try_cast("double"))
     return F.when(kind.isin(records.KIND_STRING, records.KIND_NUMBER, records.KIND_BOOLEAN), text)
-
-
-def rule_passes(record: ColumnLike, rule: FieldRule) -> Column:
-    """Does the record (a parsed VARIANT) pass this rule?"""
-    value = records.field(record, rule.field)
-    return check(rule, value, records.json_kind(value))
-
-
-def typed_value(record: ColumnLike, rule: FieldRule) -> Column:
-    """The record's field read with the type its rule implies."""
-    value = records.field(record, rule.field)
-    return typed(rule, value, records.json_kind(value))

@@ -12,6 +12,8 @@ keeps that physical location, since a move here renames the file logically.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -123,19 +125,23 @@ def tag_events(changed: DataFrame, seq: int, new_tags: ColumnLike, changed_at: C
     )
 
 
-def append(events: DataFrame, ledger_path: str) -> None:
-    """Append events to the ledger folder (Parquet)."""
-    events.select(*LEDGER_COLUMNS).write.mode("append").option("compression", "snappy").parquet(ledger_path)
+def append(events: DataFrame, ledger_path: str) -> DataFrame:
+    """Add events to the ledger in a folder of their own (Parquet); returns them as written."""
+    own = f"{ledger_path}/{uuid.uuid4().hex}"
+    events.select(*LEDGER_COLUMNS).write.option("compression", "snappy").parquet(own)
+    return read(events.sparkSession, own)
 
 
 def read(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    return spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(ledger_path)
 
 
 def current_state(ledger: DataFrame) -> DataFrame:
     """Latest row per file, plus ``moves``: how many events changed its key.
 
-    Events order by ``(changed_at, seq)``; ``seq`` orders the stages of one run.
+    What a listing says comes before every change, so listing a moved file again
+    does not undo the move. Changes order by ``(changed_at, seq)``; ``seq`` orders
+    the stages of one run.
 
     One aggregation on ``file_id`` with map-side partial aggregation, so the
     shuffle carries one row per file and partition. Moves count distinct
@@ -143,7 +149,7 @@ def current_state(ledger: DataFrame) -> DataFrame:
     """
     latest = F.max_by(
         F.struct("object_key", "status", "reason", "tags", "last_modified", "changed_at", "path"),
-        F.struct("changed_at", "seq"),
+        F.struct((F.col("seq") != SEQ_LISTED).alias("change"), "changed_at", "seq"),
     )
     agg = ledger.groupBy("file_id").agg(
         latest.alias("s"),

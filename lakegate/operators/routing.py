@@ -4,14 +4,14 @@ Groups are independent filters, so a record may fall into several groups or
 none. All predicates are evaluated in one projection that lists the groups a
 record satisfies; exploding that list gives one row per (record, group), and
 selecting a group is a filter on its name. Column predicates stay in the JVM;
-arbitrary Python row functions run in one Arrow-batched pandas UDF.
+arbitrary Python row functions run in one Arrow-batched UDF.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -51,7 +51,7 @@ RowPredicate = Callable[[Mapping[str, object]], bool]
 
 
 def python_routes(columns: list[str], groups: Mapping[str, RowPredicate]) -> Column:
-    """``routes`` from Python functions of a row (a mapping of column name to value).
+    """``routes`` from Python functions of a row (a mapping of column name to value, None where null).
 
     A function that raises fails the job, naming its group, rather than
     silently dropping the group.
@@ -59,10 +59,9 @@ def python_routes(columns: list[str], groups: Mapping[str, RowPredicate]) -> Col
     names = list(groups)
     funcs = [groups[n] for n in names]
 
-    def route_batch(batch: pd.DataFrame) -> pd.Series:
-        records = batch.to_dict("records")
+    def route_batch(batch: pa.Array) -> pa.Array:
         out = []
-        for rec in records:
+        for rec in batch.to_pylist():
             hit = []
             for name, fn in zip(names, funcs):
                 try:
@@ -72,9 +71,9 @@ def python_routes(columns: list[str], groups: Mapping[str, RowPredicate]) -> Col
                 if ok:
                     hit.append(name)
             out.append(hit)
-        return pd.Series(out)
+        return pa.array(out, pa.list_(pa.string()))
 
-    udf = F.pandas_udf(route_batch, ArrayType(StringType()))
+    udf = F.arrow_udf(route_batch, ArrayType(StringType()))
     return udf(F.struct(*[F.col(c) for c in columns]))
 
 

@@ -66,10 +66,11 @@ def with_rule_fields(lines: DataFrame, rules: list[FieldRule], line_col: str = "
 
     Two streaming JSON passes read only the named fields (exact names, the last
     value of a repeated key): one keeps each field as a VARIANT, which tells its
-    JSON kind, and one reads each as text, which gives its value. A line that
-    is not one JSON object is marked malformed by the first pass. Kinds and
-    values are computed once, in their own projections, and shared by the rule
-    checks and the typed columns.
+    JSON kind, and one reads each as text, which gives its value. A number in a
+    text field keeps its spelling. A line that is not one JSON object, or has
+    text after it, is malformed and has no values. Kinds and values are computed
+    once, in their own projections, and shared by the rule checks and the typed
+    columns.
     """
     names = list(dict.fromkeys([ID_FIELD] + [r.field for r in rules]))
     variant_schema = "struct<" + ", ".join(f"{_quoted(n)}: variant" for n in names) + f", {CORRUPT}: string>"
@@ -79,13 +80,13 @@ def with_rule_fields(lines: DataFrame, rules: list[FieldRule], line_col: str = "
         lines.select(
             "*",
             F.from_json(line, variant_schema, {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT}).alias("_fields"),
-            F.from_json(line, text_schema, STRICT_JSON).alias("_texts"),
+            records.is_single_value(line).alias("_single"),
         )
     )
-    oid = F.try_variant_get(F.col("_fields")[ID_FIELD], "$['oid']", "variant")
+    oid = F.when(F.col("_single"), F.try_variant_get(F.col("_fields")[ID_FIELD], "$['oid']", "variant"))
     flagged = parsed.select(
         "*",
-        (F.col("_fields").isNull() | F.col(f"_fields.{CORRUPT}").isNotNull()).alias("malformed"),
+        (~F.col("_single") | F.col("_fields").isNull() | F.col(f"_fields.{CORRUPT}").isNotNull()).alias("malformed"),
         oid.alias("_oid_value"),
     )
     schemas = flagged.select(
@@ -96,8 +97,15 @@ def with_rule_fields(lines: DataFrame, rules: list[FieldRule], line_col: str = "
     kinds = schemas.select(
         "*", *[records.kind_of_schema(f"_schema{i}").alias(f"_kind{i}") for i in range(len(rules))]
     )
+    text_kinds = F.array(F.lit(""), *[F.col(f"_kind{i}") for i, r in enumerate(rules) if r.column_type == "string"])
+    source = (
+        F.when(F.col("malformed"), F.lit(None))
+        .when(F.array_contains(text_kinds, records.KIND_NUMBER), records.quote_numbers(line))
+        .otherwise(line)
+    )
+    texts = kinds.select("*", F.from_json(source, text_schema, STRICT_JSON).alias("_texts"))
     values = [typed_text(r, F.col("_texts")[r.field], f"_kind{i}").alias(f"_value{i}") for i, r in enumerate(rules)]
-    return kinds.select("*", *values)
+    return texts.select("*", *values)
 
 
 def failed_rules(rules: list[FieldRule], malformed: str = "malformed") -> Column:

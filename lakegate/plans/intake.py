@@ -6,6 +6,8 @@ so a failed run can resume from the last written stage and lineage stays short.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +63,8 @@ def triage_state(
     """
     clock = _ts(run_at)
     triaged = triage(delivered_files(state), allowlist, clock)
-    out = lake.path("_triage/inventory")
-    triaged.write.mode("append").parquet(out)
+    out = lake.path("_triage/inventory", uuid.uuid4().hex)
+    triaged.write.parquet(out)
     result = spark.read.parquet(out)
     events = ledger.change_events(result, ledger.SEQ_TRIAGE, "triage", new_key(), F.col("status"), clock, F.col("reason"))
     ledger.append(events, lake.path("_ledger"))
@@ -82,8 +84,8 @@ def promote_state(
 ) -> DataFrame:
     """Promote settled files of a file state; promoted files get ledger rows, the others none."""
     promoted = promote(state, allowlist, as_of, wait_minutes)
-    out = lake.path("_promotion")
-    promoted.write.mode("append").parquet(out)
+    out = lake.path("_promotion", uuid.uuid4().hex)
+    promoted.write.parquet(out)
     result = spark.read.parquet(out)
     moved_to = F.when(F.col("moved"), F.col("destination_key")).otherwise(F.col("object_key"))
     events = ledger.change_events(

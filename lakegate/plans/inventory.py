@@ -92,8 +92,7 @@ def tag_upsert_job(
     changed_at: F.Column,
 ) -> DataFrame:
     """Set one tag on every given object, record the new tags in the ledger, and read them back."""
-    ledger.append(_tag_ledger_events(files, tagf.tag_upsert("tags", tag_key, F.lit(value)), changed_at), ledger_path)
-    written = ledger.read(spark, ledger_path).where(F.col("action") == "tagged")
+    written = ledger.append(_tag_ledger_events(files, tagf.tag_upsert("tags", tag_key, F.lit(value)), changed_at), ledger_path)
     return written.select("object_key", "tags")
 
 

@@ -7,6 +7,8 @@ is triaged once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,8 +109,8 @@ def triage_arrivals_job(
     """
     clock = F.to_timestamp(F.lit(run_at))
     triaged = triage_announcements(announcements, allowlist, clock, **options)
-    out = lake.path("_triage/arrivals")
-    triaged.select(*TRIAGE_COLUMNS).write.mode("append").parquet(out)
+    out = lake.path("_triage/arrivals", uuid.uuid4().hex)
+    triaged.select(*TRIAGE_COLUMNS).write.parquet(out)
     result = spark.read.parquet(out)
     changes = result.select(
         arrival_file_id().alias("file_id"),

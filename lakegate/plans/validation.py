@@ -23,7 +23,7 @@ from lakegate.operators import validate as v
 from lakegate.operators.sizing import spread
 from lakegate.plans import inputs
 from lakegate.sinks import files as file_sinks
-from lakegate.sinks.tables import append_to_table, table_exists
+from lakegate.sinks.tables import append_to_table, columns_for_fields, field_name, table_exists
 from lakegate.workspace import Lake
 
 VALIDATED_TABLE = "validated_txn"
@@ -33,9 +33,6 @@ QUARANTINE_ZONE = "ArrivalHub/RejectedRecords"
 # Columns that carry lineage rather than record content.
 LINEAGE_COLUMNS = ("object_key",)
 
-# Extra record fields become table columns; refuse a record shape that is clearly runaway.
-MAX_EXTRA_FIELDS = 10_000
-
 
 @dataclass(frozen=True)
 class ValidationRun:
@@ -111,19 +108,13 @@ def run_validation(
     )
     staged = spark.read.parquet(staged_path)
     good = staged.where(is_good)
-    extra_names = [
-        r["name"]
-        for r in good.select(F.explode(F.map_keys("extras")).alias("name"))
-        .distinct()
-        .limit(MAX_EXTRA_FIELDS + 1)
-        .collect()
+    names = good.select(F.explode(F.map_keys("extras")).alias("name")).distinct().collect()
+    columns = columns_for_fields(spark.table(table).schema, [*LINEAGE_COLUMNS, *fields], [r["name"] for r in names])
+    extras = [
+        F.col("extras")[F.lit(name)].alias(column, metadata={"comment": name})
+        for name, column in columns.items()
     ]
-    if len(extra_names) > MAX_EXTRA_FIELDS:
-        raise ValueError("validated records carry too many distinct extra fields")
-    extra_names.sort()
-    good_out = good.select(
-        "object_key", *fields, *[F.col("extras")[name].alias(name) for name in extra_names]
-    )
+    good_out = good.select("object_key", *fields, *extras)
     append_to_table(spark, good_out, table, lake.path(VALIDATED_ZONE, source_id))
     quarantine_path = lake.path(QUARANTINE_ZONE, source_id)
     rejected = staged.where(F.col("verdict") == v.REJECTED)
@@ -282,7 +273,7 @@ def evolve_valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = inputs.txn_rules(spark, data_dir)
     lake = Lake.fresh(spark, "evolve")
     run = run_validation(spark, inputs.pending_lines(spark, data_dir), rules, lake)
-    columns = [c for c in spark.table(run.table).columns if c not in LINEAGE_COLUMNS]
+    columns = [field_name(c) for c in spark.table(run.table).schema if c.name not in LINEAGE_COLUMNS]
     return spark.createDataFrame([(c,) for c in columns], "column_name string")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 class SchemaChangeError(ValueError):
@@ -28,20 +28,47 @@ def evolve_schema(spark: SparkSession, table: str, incoming: StructType) -> list
     """Add the incoming columns the table lacks; refuse type changes. Returns added names."""
     current = spark.table(table).schema
     existing = {f.name.lower(): f for f in current.fields}
-    added = []
+    added: dict[str, str] = {}
     for f in incoming.fields:
         old = existing.get(f.name.lower())
         if old is None:
-            added.append(f"{_quote(f.name)} {f.dataType.simpleString()}")
+            note = f.metadata.get("comment", f.name).replace("\\", "\\\\").replace("'", "\\'")
+            added[f.name] = f"{_quote(f.name)} {f.dataType.simpleString()} COMMENT '{note}'"
         elif old.dataType != f.dataType:
             raise SchemaChangeError(
                 f"column {f.name!r} of {table} is {old.dataType.simpleString()}, "
                 f"refusing {f.dataType.simpleString()}"
             )
     if added:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added.values())})")
         spark.catalog.refreshTable(table)
-    return [a.split(" ")[0].strip("`") for a in added]
+    return list(added)
+
+
+def field_name(column: StructField) -> str:
+    """The record field that a column holds: its comment, or else its own name."""
+    return column.metadata.get("comment", column.name)
+
+
+def columns_for_fields(table: StructType, base: list[str], fields: list[str]) -> dict[str, str]:
+    """The column of each record field beyond the table's ``base`` columns.
+
+    Column names ignore case, and field names do not. A field whose name is
+    taken gets a numbered column, which keeps the exact name as its comment.
+    """
+    known = {field_name(c): c.name for c in table.fields if c.name not in base}
+    taken = {c.name.lower() for c in table.fields}
+    found = {}
+    for field in sorted(fields):
+        column, number = known.get(field), 1
+        if column is None:
+            column = field or "unnamed"
+            while column.lower() in taken:
+                number += 1
+                column = f"{field}_{number}"
+            taken.add(column.lower())
+        found[field] = column
+    return found
 
 
 def append_to_table(

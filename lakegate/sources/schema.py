@@ -25,9 +25,6 @@ from lakegate.functions import records
 from lakegate.functions.common import is_blank
 from lakegate.operators.validate import parse_records
 
-# A record schema wider than this is refused rather than registered.
-MAX_FIELDS = 10_000
-
 _KIND_TYPES: dict[str, DataType] = {
     records.KIND_STRING: StringType(),
     records.KIND_NUMBER: DoubleType(),
@@ -57,11 +54,8 @@ def discovered_schema(kinds: DataFrame) -> StructType:
     Field names that differ only in case cannot both be catalog columns; the
     spelling held by more records wins.
     """
-    rows = kinds.limit(MAX_FIELDS + 1).collect()
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"records hold more than {MAX_FIELDS} distinct fields")
     chosen: dict[str, tuple[int, str, DataType]] = {}
-    for r in rows:
+    for r in kinds.collect():
         ks = r["kinds"] or []
         dtype = _KIND_TYPES.get(ks[0], VariantType()) if len(ks) == 1 else (StringType() if not ks else VariantType())
         key = r["field_name"].lower()

@@ -48,3 +48,10 @@ def test_amount_groups_compare_exact_amounts(spark):
     df = spark.createDataFrame(rows, "total string")
     got = df.select(groups["large"].alias("large"), groups["refund"].alias("refund")).collect()
     assert [tuple(r) for r in got] == [(False, False), (True, False), (False, True), (False, False), (True, False)]
+
+
+def test_row_functions_see_nulls_and_whole_numbers(spark):
+    df = spark.createDataFrame([(1, None), (2, 5)], "id int, x int")
+    groups = {"missing": lambda row: row["x"] is None, "whole": lambda row: isinstance(row["x"], int)}
+    out = routing.route_with_python(df, ["x"], groups)
+    assert sorted(tuple(r) for r in out.select("id", "group_name").collect()) == [(1, "missing"), (2, "whole")]

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakegate.functions import records
-from lakegate.functions.rules import FieldRule, python_match_pattern, rule_passes
+from lakegate.functions.rules import FieldRule, check_value, python_match_pattern
+from lakegate.operators.validate import with_rule_fields
 
 TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}.[0-9]{3}Z$"
 NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -21,8 +22,8 @@ def passes(spark, rule: FieldRule, values: list) -> list[bool]:
     """Evaluate one rule over records holding each value under the rule's field."""
     lines = [json.dumps({rule.field: v}) if v is not records else "{}" for v in values]
     df = spark.createDataFrame([(line,) for line in lines], "line string")
-    parsed = df.select(records.parse_line("line").alias("r"))
-    return [row[0] for row in parsed.select(rule_passes("r", rule)).collect()]
+    fields = with_rule_fields(df, [rule])
+    return [row[0] for row in fields.select(check_value(rule, "_value0", "_kind0")).collect()]
 
 
 def test_string_rule_accepts_any_string_only(spark):

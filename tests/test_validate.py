@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
 
 from lakegate.functions.rules import FieldRule
 from lakegate.operators import validate as v
+from lakegate.plans.validation import run_validation
+from lakegate.sinks.tables import field_name
+from lakegate.workspace import Lake
 
 TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}.[0-9]{3}Z$"
 NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -104,3 +108,40 @@ def test_spread_only_fans_out_small_inputs(spark):
     assert spread(small, min_partitions=4).rdd.getNumPartitions() == 4
     wide = spark.range(100).repartition(16)
     assert spread(wide, min_partitions=8) is wide
+
+
+def test_text_after_a_record_makes_the_line_malformed(spark):
+    good = json.dumps(GOOD)
+    tails = [" x", "}", ",", "]", "{}", good, f",{good}]", ',"seller":"T"', '],"x":[1', ',"__end":7} x']
+    lines = [good, f" {good}\t"] + [good + tail for tail in tails]
+    df = spark.createDataFrame([(PREFIX + "f.json", line) for line in lines], "object_key string, line string")
+    rows = v.validate(df, RULES).collect()
+    assert [r["malformed"] for r in rows] == [False, False] + [True] * len(tails)
+    assert {(r["oid"], r["seller"], r["total"]) for r in rows[2:]} == {(None, None, None)}
+    assert [r["malformed"] for r in v.parse_records(df).collect()] == [r["malformed"] for r in rows]
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    template = r'{"a": {"n": [1.50, "2\\"]}, "seller": "x 1.0 \"7\"", "taxrecoverable": 0.50, "total": %s}'
+    numbers = ["12.50", "1e3", "-0.10", "1E+2", "12345678901234567890123.0"]
+    df = spark.createDataFrame([("k", template % n) for n in numbers], "object_key string, line string")
+    rows = v.read_transactions(df, RULES).collect()
+    assert [r["total"] for r in rows] == numbers
+    assert {(r["seller"], r["taxrecoverable"]) for r in rows} == {('x 1.0 "7"', 0.5)}
+
+
+def test_extra_fields_that_differ_in_case_get_their_own_columns(spark):
+    extras = [{"Seller": "a"}, {"object_key": "b"}, {"note": "c"}, {"Note": "d"}, {"": "e"}]
+    rules = [*RULES]
+    lake = Lake.fresh(spark, "clashing_fields")
+    df = spark.createDataFrame([("k", json.dumps(GOOD | extra)) for extra in extras], "object_key string, line string")
+    for _ in range(2):
+        run = run_validation(spark, df, rules, lake)
+    table = spark.table(run.table)
+    base = ["object_key", *[r.field for r in rules]]
+    held = {field_name(c): c.name for c in table.schema if c.name not in base}
+    assert sorted(held) == ["", "Note", "Seller", "note", "object_key"]
+    for extra in extras:
+        (name, value), = extra.items()
+        found = [r[0] for r in table.select(F.col(f"`{held[name]}`").cast("string")).collect() if r[0] is not None]
+        assert found == [value] * 2
