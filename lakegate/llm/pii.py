@@ -22,8 +22,13 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-
 PHONE = r"(?:\+[0-9]{1,3}[ -]?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|\+[0-9]{1,3}[ -][0-9]{3}[ -][0-9]{3}[ -][0-9]{4}(?![0-9])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
-CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
-ANY = "|".join((EMAIL, PHONE, ADDRESS, DATE, CARD))
+OTHERS = "|".join((EMAIL, PHONE, ADDRESS, DATE))
+#: A run of digit groups with 13 digits or more, up to where another kind of value starts.
+DIGITS = rf"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?![A-Za-z])(?:[ -](?!{OTHERS})[0-9]++(?![A-Za-z]))*+"
+ANY = f"{OTHERS}|{DIGITS}"
+#: First digits and further digits of the large card networks' numbers, then any number a card can have.
+NETWORKS = (("[2-6]", 15), ("3[47]", 13), ("3[0689]", 12))
+CARDS = (*NETWORKS, *(("[0-9]", more) for more in range(18, 11, -1)))
 
 ROUNDS = 8
 #: Dates are permuted within 1800 to 2199: 400 years have 146,097 days, which is 189 times 773.
@@ -72,6 +77,50 @@ def refilled(shape: Column, digits: Column) -> Column:
     return F.aggregate(F.split(shape, ""), start, put, lambda acc: acc["out"])
 
 
+def card_parts(run: Column) -> Column:
+    """A run of digit groups cut into the card numbers in it and the single groups between them.
+
+    A card number starts and ends with a group and has a valid check digit. One
+    in a large network's format goes before others that overlap its start.
+    """
+    groups = F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0))
+
+    def card_at(_: Column, i: Column) -> Column:
+        ahead = F.array(F.array_join(F.slice(groups, i + 1, F.lit(19)), ""))
+        tried = F.flatten(
+            F.transform(
+                ahead,
+                lambda a: F.array(
+                    *[
+                        F.struct(F.regexp_extract(a, f"^[ -]?{first}(?:[ -]?[0-9]){{{more}}}(?![0-9])", 0).alias("card"), F.lit(k < len(NETWORKS)).alias("known"))
+                        for k, (first, more) in enumerate(CARDS)
+                    ]
+                ),
+            )
+        )
+        valid = F.filter(tried, lambda t: (t["card"] != "") & F.call_function("luhn_check", F.regexp_replace(t["card"], "[^0-9]", "")))
+        return F.get(valid, F.lit(0))
+
+    def cut(cards: Column) -> Column:
+        start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("taken"), F.lit(1).alias("at"))
+
+        def step(acc: Column, group: Column) -> Column:
+            card = F.get(cards, acc["at"] - 1)
+            inside = F.size(F.regexp_extract_all(card["card"], F.lit("[0-9]+"), F.lit(0))) - 1
+            better = F.exists(F.slice(cards, acc["at"] + 1, inside), lambda c: F.coalesce(c["known"], F.lit(False)))
+            free = acc["taken"] == 0
+            takes = free & card.isNotNull() & (card["known"] | ~better)
+            return F.struct(
+                F.when(takes, F.array_append(acc["parts"], card["card"])).when(free, F.array_append(acc["parts"], group)).otherwise(acc["parts"]).alias("parts"),
+                F.when(takes, inside).when(free, F.lit(0)).otherwise(acc["taken"] - 1).alias("taken"),
+                (acc["at"] + 1).alias("at"),
+            )
+
+        return F.aggregate(groups, start, step, lambda acc: acc["parts"])
+
+    return F.flatten(F.transform(F.array(F.transform(groups, card_at)), cut))
+
+
 def _card(found: Column, digits: Column, key: str) -> Column:
     body = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
     checks = F.array(*[F.lit(str(i)) for i in range(10)])
@@ -114,7 +163,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(found.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _date(found, "dd/MM/yyyy", key))
         .when(found.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), _date(found, "dd.MM.yyyy", key))
         .when(found.contains("."), _address(found, key))
-        .when(F.call_function("luhn_check", digits), _card(found, digits, key))
+        .when((F.length(digits) >= 13) & F.call_function("luhn_check", digits), _card(found, digits, key))
     )
     return F.coalesce(made, found)
 
@@ -128,10 +177,13 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     found = fence(
         docs.select(*[docs[c] for c in others], docs[text].alias("__text"), F.regexp_extract_all(docs[text], F.lit(ANY), F.lit(0)).alias("__found"))
     )
-    made = fence(found.withColumn("__made", F.transform("__found", lambda m: pseudonym(m, key))))
+    digits = F.lit(f"^(?:{DIGITS})$")
+    parts = F.transform("__found", lambda m: F.when(F.regexp_like(m, digits), card_parts(m)).otherwise(F.array(m)))
+    cut = fence(found.withColumn("__parts", parts))
+    made = fence(cut.withColumn("__made", F.transform("__parts", lambda parts: F.transform(parts, lambda p: pseudonym(p, key)))))
     between = F.split("__text", ANY)
-    woven = F.array_join(F.flatten(F.transform(F.arrays_zip(between.alias("t"), F.col("__made").alias("m")), lambda p: F.array(p["t"], F.coalesce(p["m"], F.lit(""))))), "")
-    changed = F.size(F.filter(F.arrays_zip(F.col("__found").alias("a"), F.col("__made").alias("b")), lambda p: p["a"] != p["b"]))
+    woven = F.array_join(F.flatten(F.transform(F.arrays_zip(between.alias("t"), F.col("__made").alias("m")), lambda p: F.concat(F.array(p["t"]), F.coalesce(p["m"], F.array().cast("array<string>"))))), "")
+    changed = F.size(F.filter(F.arrays_zip(F.flatten("__parts").alias("a"), F.flatten("__made").alias("b")), lambda p: p["a"] != p["b"]))
     return made.select(
         *[F.col(f"`{c}`") for c in others],
         F.when(F.size("__found") > 0, woven).otherwise(F.col("__text")).alias(text),

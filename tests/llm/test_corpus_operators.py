@@ -135,6 +135,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert mail.endswith("@pseudonym.invalid") and rest == ["1234567890123456", "2020-13-45"] and got[90].text is None
 
 
+def test_cards_beside_other_digits(spark):
+    # Made-up card numbers for the test; all have a valid check digit.
+    card, other = "4111 1111 1111 1111", "3782-822463-10005"
+    beside = ["{}", "{} 12/27", "{} 123", "123 {}", "12 34 {} 56 78", "{} 1990-02-28", "{} 10.0.0.1", "{} 12@example.com"]
+    got = by_id(pii.pseudonymize(frame(spark, [*[b.format(card) for b in beside], f"7 {card} {other} 9", "1 " * 3000]), "k"))
+    new = got[0].text
+    assert new != card and [got[i].text for i in range(5)] == [b.format(new) for b in beside[:5]]
+    assert all(got[i].text.startswith(f"{new} ") and got[i].n_pseudonyms == 2 for i in range(5, 8))
+    assert got[8].text.startswith(f"7 {new} ") and other not in got[8].text and got[8].text.endswith(" 9") and got[8].n_pseudonyms == 2
+
+
 def test_feistel_is_a_permutation(spark):
     sides = [F.lit(n).cast("long") for n in (7, 13)]
     rows = spark.range(91).select(pii.feistel(F.col("id"), *sides, "k", "t")).collect()
