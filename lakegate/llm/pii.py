@@ -19,9 +19,27 @@ from pyspark.sql import functions as F
 from lakegate.operators.fence import fence
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"(?:\+[0-9]{1,3}[ -]?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|\+[0-9]{1,3}[ -][0-9]{3}[ -][0-9]{3}[ -][0-9]{4}(?![0-9])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
+#: Country codes by how many digits follow them. Where the count varies, the longest fitting run of groups counts.
+COUNTRIES = {
+    "[17]|30|52|9[018]": "{10,11}?",
+    "27|3[34]|41|48|61": "{9,10}?",
+    "4[57]|65": "{8,9}?",
+    "20|3[1269]|4[0346-9]|5[13-8]|6[02-46]|8[1246]|9[2-5]": "{6,12}",
+    "2[1-689][0-9]|3[578][0-9]|42[0-9]|5[09][0-9]|6[7-9][0-9]|8[05-9][0-9]|9[679][0-9]": "{5,12}",
+}
+TRUNK = r"(?: ?\(0\))?"
+#: What may stand between two digits of a phone number, unless another kind of value starts there.
+GAP = rf"(?:(?:[ \u00a0./-]|[ .-]?\(|\)[ .-]?)(?!{ADDRESS}|{DATE}|[0-9]{{13}}|[0-9]{{4}}[ -][0-9]{{4,6}}[ -][0-9]{{4}}[0-9 -]))?"
+ABROAD = "|".join(rf"(?:{codes}){TRUNK}(?:{GAP}[0-9]){count}(?![0-9])" for codes, count in COUNTRIES.items())
+LOCAL = r"(?:1[ .-])?(?:[0-9]{3}-[0-9]{3}-[0-9]{4}|[2-9][0-9]{2}[ .-][2-9][0-9]{2}[ .-][0-9]{4})"
+PHONE = (
+    r"(?:\+[0-9]{1,3}[ -]?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|\+[0-9]{1,3}[ -][0-9]{3}[ -][0-9]{3}[ -][0-9]{4}(?![0-9])"
+    rf"|(?<![0-9A-Za-z+])\+(?:{ABROAD})|(?<![0-9A-Za-z.+-]){LOCAL}(?![0-9A-Za-z]|[.-][0-9])"
+)
+#: The part of a phone number that stays: its country code.
+PREFIX = rf"^(?:\+(?:{'|'.join(COUNTRIES)}|[0-9]{{1,3}}){TRUNK}|1[ .-])"
 OTHERS = "|".join((EMAIL, PHONE, ADDRESS, DATE))
 #: A run of digit groups with 13 digits or more, up to where another kind of value starts.
 DIGITS = rf"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?![A-Za-z])(?:[ -](?!{OTHERS})[0-9]++(?![A-Za-z]))*+"
@@ -128,9 +146,11 @@ def _card(found: Column, digits: Column, key: str) -> Column:
     return refilled(found, F.get(whole, F.lit(0)))
 
 
-def _phone(found: Column, digits: Column, key: str) -> Column:
-    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-    return refilled(found, F.concat(country, permuted_digits(F.right(digits, F.lit(10)), key, "phone")))
+def _phone(found: Column, key: str) -> Column:
+    prefix = F.regexp_extract(found, PREFIX, 0)
+    rest = F.array(F.substr(found, F.length(prefix) + 1))
+    new = F.transform(rest, lambda r: refilled(r, permuted_digits(F.regexp_replace(r, "[^0-9]", ""), key, "phone")))
+    return F.concat(prefix, F.get(new, F.lit(0)))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -145,11 +165,25 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p.cast("int") <= 255), F.get(octets, F.lit(0)))
 
 
-def _date(found: Column, pattern: str, key: str) -> Column:
+def _date(found: Column, pattern: str, key: str, least_day: int = 1) -> Column:
+    """Another date from ``least_day`` of its month on, where ``found`` is one."""
     day = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), F.expr(FIRST_DAY)).cast("long")
     left, right = (F.lit(n).cast("long") for n in DATE_SIDES)
-    new = F.date_add(F.expr(FIRST_DAY), feistel(day, left, right, key, "date").cast("int"))
-    return F.when((day >= 0) & (day < DATE_SIDES[0] * DATE_SIDES[1]), F.date_format(new, pattern))
+
+    def date(number: Column) -> Column:
+        return F.date_add(F.expr(FIRST_DAY), number.cast("int"))
+
+    new = feistel(day, left, right, key, "date")
+    if least_day > 1:
+        # Permuting on until the day fits keeps this a permutation; 64 turns always suffice in practice.
+        turns = F.sequence(F.lit(1), F.lit(64))
+        new = F.aggregate(turns, new, lambda n, _: F.when(F.dayofmonth(date(n)) >= least_day, n).otherwise(feistel(n, left, right, key, "date")))
+    return F.when((day >= 0) & (day < DATE_SIDES[0] * DATE_SIDES[1]), F.date_format(date(new), pattern))
+
+
+def _slash_date(found: Column, key: str) -> Column:
+    """Day first, or month first where only that is a date; then the pseudonym reads only so, too."""
+    return F.coalesce(_date(found, "dd/MM/yyyy", key), _date(found, "MM/dd/yyyy", key, 13))
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -158,9 +192,9 @@ def pseudonym(found: Column, key: str) -> Column:
     name = F.substring(F.sha2(F.concat(F.lit(f"{key}|email|"), F.lower(found)), 256), 1, 16)
     made = (
         F.when(found.contains("@"), F.concat(F.lit("user-"), name, F.lit("@pseudonym.invalid")))
-        .when(found.contains("(") | found.startswith("+"), _phone(found, digits, key))
+        .when(found.contains("(") | found.startswith("+") | found.rlike(f"^{LOCAL}$"), _phone(found, key))
         .when(found.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _date(found, "yyyy-MM-dd", key))
-        .when(found.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _date(found, "dd/MM/yyyy", key))
+        .when(found.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _slash_date(found, key))
         .when(found.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), _date(found, "dd.MM.yyyy", key))
         .when(found.contains("."), _address(found, key))
         .when((F.length(digits) >= 13) & F.call_function("luhn_check", digits), _card(found, digits, key))

@@ -146,6 +146,24 @@ def test_cards_beside_other_digits(spark):
     assert got[8].text.startswith(f"7 {new} ") and other not in got[8].text and got[8].text.endswith(" 9") and got[8].n_pseudonyms == 2
 
 
+def test_phones_and_month_first_dates(spark):
+    # Made-up phone numbers for the test.
+    local = ["415-555-0123", "+14155550123", "(415) 555-0123", "+1 415.555.0123", "1-415-555-0123"]
+    abroad = ["+33 6 12 34 56 78", "+33612345678", "+49 30 1234567", "+44 (0)20 7946 0958", "+351 21 123 4567"]
+    beside = ["+33 6 12 34 56 78 5 items", "+49 30 1234567 10.0.0.1", "+49 30 12345 4111 1111 1111 1111"]
+    dates = ["12/25/1990", "25/12/1990", "02/30/1990"]
+    got = by_id(pii.pseudonymize(frame(spark, [*local, *abroad, *beside, *dates]), "k"))
+    new = [got[i].text for i in range(16)]
+    digits = ["".join(c for c in t if c.isdigit()) for t in new]
+    assert len({d[-10:] for d in digits[:5]}) == 1 and digits[5] == digits[6]
+    for old, text in zip([*local, *abroad], new, strict=False):
+        assert old != text and [c.isdigit() for c in old] == [c.isdigit() for c in text]
+    assert [t.split()[0] for t in new[5:10]] == ["+33", new[6], "+49", "+44", "+351"] and new[8].startswith("+44 (0)")
+    assert new[10] == f"{new[5]} 5 items" and new[11].startswith(f"{new[7]} ")
+    assert [got[i].n_pseudonyms for i in range(10, 16)] == [1, 2, 2, 1, 1, 0]
+    assert int(new[13][:2]) <= 12 < int(new[13][3:5])
+
+
 def test_feistel_is_a_permutation(spark):
     sides = [F.lit(n).cast("long") for n in (7, 13)]
     rows = spark.range(91).select(pii.feistel(F.col("id"), *sides, "k", "t")).collect()
