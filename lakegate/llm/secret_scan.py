@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 
 from lakegate.llm.texts import map_texts, run_folder, saved
 
+#: A key block up to its END line, or as far as headers and base64 go where that is missing. Line breaks may be escaped.
+KEY_BLOCK = re.compile(
+    r"""-----BEGIN\x20(?:[A-Z]{1,20}\x20)?PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    (?:(?:(?!-----BEGIN\x20)[\s\S])*?-----END\x20(?:[A-Z]{1,20}\x20)?PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    |(?:(?:\s|\\+[nrt])*+[A-Za-z-]++:[^\n\\]*+(?:\n|(?:\\+[nr])+))*+(?:[A-Za-z0-9+/=\s]|\\+[nrt/])*+)""",
+    re.VERBOSE,
+)
 #: Pattern of each kind, the group that holds the value, and the value's least length.
 KINDS: dict[str, tuple[re.Pattern[str], int, int]] = {
     "assign": (
@@ -31,19 +38,26 @@ KINDS: dict[str, tuple[re.Pattern[str], int, int]] = {
     ),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
-    "private_key": (re.compile(r"-----BEGIN (?:[A-Z]{1,20} )?PRIVATE KEY-----[A-Za-z0-9+/=\s]*"), 0, 64),
+    "private_key": (KEY_BLOCK, 0, 24),
 }
 BASE = ("assign", "access", "hex")
 SPAN = "struct<kind:string,start:int,end:int,value_hash:string>"
 
 
+def key_body(block: str) -> str:
+    """The base64 text of a key block, the same however its lines are broken."""
+    lines = re.sub(r"\\+[nrt]", "\n", re.sub(r"-----[A-Z ]+-----", "\n", block))
+    return re.sub(r"[^A-Za-z0-9+/=]", "", re.sub(r"(?m)^[^\w\n]*[A-Za-z-]+:.*$", "", lines))
+
+
 def find_secrets(text: str | None) -> tuple[list[dict]]:
     """Candidates of a text by start, then kind; offsets count characters, ends are exclusive."""
     found = []
     for order, (kind, (pattern, group, least)) in enumerate(KINDS.items()):
         for m in pattern.finditer(text or ""):
-            if len(m[group]) >= least:
-                digest = hashlib.sha256(m[group].encode()).hexdigest()
+            value = key_body(m[group]) if kind == "private_key" else m[group]
+            if len(value) >= least:
+                digest = hashlib.sha256(value.encode()).hexdigest()
                 found.append((m.start(), order, {"kind": kind, "start": m.start(), "end": m.end(), "value_hash": digest}))
     return ([span for _, _, span in sorted(found, key=lambda f: f[:2])],)
 

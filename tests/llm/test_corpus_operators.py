@@ -106,6 +106,27 @@ def test_secrets_by_owner(spark):
     assert [s["kind"] for s in got[0].spans] == ["access", "assign"]
 
 
+def test_private_keys_in_any_form():
+    # Made-up key material for the test.
+    lines = ["MIIEvQ+/ab" * 6 + "abcd", "Zz09" * 16, "AbCd=="]
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    plain = "\n".join([begin, *lines, end])
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-256-CBC,0123456789ABCDEF\n\n"
+    forms = [
+        plain,
+        '{"private_key": "' + plain.replace("\n", "\\n") + '\\n"}',
+        plain.replace("\n", "\r\n").replace("/", "\\/"),
+        plain.replace("PRIVATE", "RSA PRIVATE").replace(lines[0], headers + lines[0]),
+        plain.removesuffix(end),
+        plain.replace(lines[0], headers + lines[0]).removesuffix(end).replace("\n", "\\n"),
+    ]
+    found = [[s for s in secret_scan.find_secrets(f"see {form} .")[0] if s["kind"] == "private_key"] for form in forms]
+    assert [len(f) for f in found] == [1] * len(forms) and len({f[0]["value_hash"] for f in found}) == 1
+    assert found[0][0]["end"] == 4 + len(plain)
+    two = secret_scan.find_secrets(f"{begin} is a first line.\n{plain}\n{begin}...{end}")[0]
+    assert [s["kind"] for s in two] == ["private_key"]
+
+
 def test_packages_round_trip(spark):
     rows = [(3, "u", "é" * 50), (1, None, "é" * 50), (2, "u", None), (4, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
