@@ -197,6 +197,23 @@ def test_licenses(spark):
     assert (got[0].licenses, got[1].licenses, got[90].licenses) == (["mit"], [], [])
 
 
+@pytest.fixture(scope="module")
+def license_model():
+    return licenses.train([f"plain words about number {i} and the license of a poet" for i in range(100)])
+
+
+def families(model, text):
+    return [name for pieces in licenses.paragraphs(text) for name, _ in model.notices(pieces)]
+
+
+def test_licenses_of_other_families_are_unknown(license_model):
+    named = ["Offered under the Mozilla Public License 2.0", "Published under the ISC license", "Subject to the Eclipse Public License", "Distributed under the Quux Public License 1.2"]
+    assert [families(license_model, t) for t in named] == [["unknown"]] * 4
+    assert families(license_model, "SPDX-License-Identifier: MIT") == ["mit"]
+    plain = ["a driving license", "Students at MIT like the software.", "The general public may use the library free of charge."]
+    assert [families(license_model, t) for t in plain] == [[]] * 3
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(5)
