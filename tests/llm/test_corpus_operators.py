@@ -214,6 +214,25 @@ def test_licenses_of_other_families_are_unknown(license_model):
     assert [families(license_model, t) for t in plain] == [[]] * 3
 
 
+def test_wrapped_and_new_wordings_of_licenses(license_model):
+    header = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    # None of the one-line wordings is among those the model is trained with.
+    wanted = {
+        header: ["gpl-3.0"],
+        "# " + header.replace("\n", "\n# "): ["gpl-3.0"],
+        "Distributed under the MIT License.": ["mit"],
+        "made available under the\nBSD 3-Clause License": ["bsd"],
+        "The text is shared under CC BY\n4.0": ["cc-by-4.0"],
+        "The dataset is covered by CC BY-\nNC 4.0": ["cc-by-nc-4.0"],
+        "Licensed under the MIT License.\nLicensed under the Apache License, Version 2.0.": ["mit", "apache-2.0"],
+        "Licensed under the MIT License.\nReleased under MPL-2.0": ["mit", "unknown"],
+    }
+    assert {text: families(license_model, text) for text in wanted} == wanted
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(5)
