@@ -12,7 +12,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm import bpe, decontaminate, licenses, line_dedup, pii, quality, secret_scan, simhash, token_counts, warc
+from lakegate.llm import (
+    align,
+    bpe,
+    decontaminate,
+    lexical,
+    licenses,
+    line_dedup,
+    minhash,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    warc,
+)
+from lakegate.llm.texts import run_folder, saved
 from lakegate.operators.sizing import spread
 
 
@@ -119,3 +134,25 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence families that notices in each document name."""
     docs = _documents(spark, folder)
     return licenses.scan_licenses(docs, licenses.fit(docs))
+
+
+def best_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical.rank_documents(_documents(spark, folder), _table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common its linked tokens are."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    found = align.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), ["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rows = found.select(F.monotonically_increasing_id().alias("row"), "*", digest.alias("groups_sha256")).drop("groups")
+    rows = saved(rows, f"{run_folder(spark, 'aligned')}/documents")
+    support = align.link_support(rows, align.link_counts(rows), "row")
+    sums = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return rows.join(support, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *sums, "groups_sha256")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by how many three-word shingles they share, and the one kept of each group."""
+    return minhash.similar_documents(_documents(spark, folder), shingle=3, percent=85)
