@@ -40,8 +40,8 @@ from lakegate.operators.sizing import bounded_broadcast
 
 SEED = 42
 SKETCH, LISTED, MARGIN = 64, 16, 0.35
-#: Most documents of a list, and most shingles of a candidate group, that meet in one task.
-CROWD, PART = 1024, 1 << 21
+#: Most documents of a list (half a kilobyte each), and most shingles of a candidate group, that a part holds.
+CROWD, PART = 4096, 1 << 21
 #: Stands for a missing value in the sketch of a small set.
 NONE = np.uint64(2**64 - 1)
 #: Candidate documents that are joined to the texts by broadcast; more are joined by a shuffle.
