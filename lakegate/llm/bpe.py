@@ -17,6 +17,7 @@ import json
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -115,7 +116,7 @@ def encode_texts(docs: DataFrame, path: str, keep: list[str], text: str = "text"
 
         def both(value: str | None) -> tuple:
             ids = codec.encode(value or "")
-            return ids, codec.decode(ids)
+            return np.array(ids, dtype=np.int32), codec.decode(ids)
 
         return both
 

@@ -149,5 +149,5 @@ def quality_verdicts(docs: DataFrame, policy: str = "v1") -> DataFrame:
 def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The documents that pass a policy, with their own columns."""
     columns = docs.columns
-    carried = docs.select(F.struct(*[docs[c] for c in columns]).alias("__doc"), docs["text"].alias("__text"))
-    return rule_ledger(carried, ["__doc"], "__text").where(passes(policy)).select("__doc.*")
+    carried = docs.select(F.struct(*[docs[c] for c in columns]).alias("__doc"))
+    return rule_ledger(carried, ["__doc"], "__doc.text").where(passes(policy)).select("__doc.*")
