@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakegate.operators.fence import fence
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])"
 #: Country codes by how many digits follow them. Where the count varies, the longest fitting run of groups counts.
@@ -101,7 +101,11 @@ def card_parts(run: Column) -> Column:
     A card number starts and ends with a group and has a valid check digit. One
     in a large network's format goes before others that overlap its start.
     """
-    groups = F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0))
+    return F.flatten(F.transform(F.array(F.regexp_extract_all(run, F.lit("[ -]?[0-9]+"), F.lit(0))), _cut_groups))
+
+
+def _cut_groups(groups: Column) -> Column:
+    """Card numbers, and the groups between them, from the digit groups of a run."""
 
     def card_at(_: Column, i: Column) -> Column:
         ahead = F.array(F.array_join(F.slice(groups, i + 1, F.lit(19)), ""))
@@ -165,25 +169,30 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p.cast("int") <= 255), F.get(octets, F.lit(0)))
 
 
-def _date(found: Column, pattern: str, key: str, least_day: int = 1) -> Column:
-    """Another date from ``least_day`` of its month on, where ``found`` is one."""
+def _date(found: Column, pattern: str, key: str) -> Column:
+    """Another date, where ``found`` is one; the same for every pattern.
+
+    Days up to the 12th and later ones are permuted apart, so a date that can
+    only be read month first still can.
+    """
     day = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), F.expr(FIRST_DAY)).cast("long")
     left, right = (F.lit(n).cast("long") for n in DATE_SIDES)
 
     def date(number: Column) -> Column:
         return F.date_add(F.expr(FIRST_DAY), number.cast("int"))
 
-    new = feistel(day, left, right, key, "date")
-    if least_day > 1:
-        # Permuting on until the day fits keeps this a permutation; 64 turns always suffice in practice.
-        turns = F.sequence(F.lit(1), F.lit(64))
-        new = F.aggregate(turns, new, lambda n, _: F.when(F.dayofmonth(date(n)) >= least_day, n).otherwise(feistel(n, left, right, key, "date")))
+    def turned(acc: Column, _: Column) -> Column:
+        fits = (F.dayofmonth(date(acc)) > 12) == (F.dayofmonth(date(day)) > 12)
+        return F.when(fits, acc).otherwise(feistel(acc, left, right, key, "date"))
+
+    # Permuting on until the day fits keeps this a permutation; 64 turns always suffice in practice.
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(64)), feistel(day, left, right, key, "date"), turned)
     return F.when((day >= 0) & (day < DATE_SIDES[0] * DATE_SIDES[1]), F.date_format(date(new), pattern))
 
 
 def _slash_date(found: Column, key: str) -> Column:
-    """Day first, or month first where only that is a date; then the pseudonym reads only so, too."""
-    return F.coalesce(_date(found, "dd/MM/yyyy", key), _date(found, "MM/dd/yyyy", key, 13))
+    """Day first, or month first where only that is a date."""
+    return F.coalesce(_date(found, "dd/MM/yyyy", key), _date(found, "MM/dd/yyyy", key))
 
 
 def pseudonym(found: Column, key: str) -> Column:

@@ -254,3 +254,27 @@ def test_piece_counts_match_the_library(texts):
     counter = token_counts.PieceCounter(path, token_counts.whole_tokens(path))
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     assert [counter.count(t) for t in texts] == [len(library.encode(t)) for t in texts]
+
+
+def test_spellings_of_a_date_stay_linked(spark):
+    """Every spelling of a date gets the same new date, and month-first ones can still be read."""
+    from datetime import datetime
+
+    text = "2010-10-28 10/28/2010 28/10/2010 28.10.2010 2010-10-05 05/10/2010 05.10.2010"
+    new = pii.pseudonymize(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first().text.split()
+    patterns = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y", "%Y-%m-%d", "%d/%m/%Y", "%d.%m.%Y"]
+    dates = [datetime.strptime(t, p) for t, p in zip(new, patterns, strict=True)]
+    assert len(set(dates[:4])) == len(set(dates[4:])) == 1 and dates[0].day > 12 >= dates[4].day
+
+
+def test_address_with_very_many_labels(spark):
+    """A domain of 100,000 labels, made up, neither fails nor stalls."""
+    docs = spark.createDataFrame([(1, "a@b" + ".c" * 100_000)], "doc_id long, text string")
+    assert pii.pseudonymize(docs, "key").first().text.endswith("@pseudonym.invalid")
+
+
+def test_good_documents_keep_their_columns(spark):
+    """Columns named like the operator's own pass through unchanged."""
+    text = "ten plain words that say something about one small matter here today"
+    docs = spark.createDataFrame([(1, text, 5, "a"), (2, "short", 6, "b"), (3, None, 7, "c")], "doc_id long, text string, n_words int, __words string")
+    assert quality.keep_good(docs).collect() == [docs.first()]
