@@ -6,8 +6,9 @@ NULL, so that ``where(ok)`` and ``where(~ok)`` split a table without losing
 rows. Kinds:
 
 * ``string``: the value is a JSON string, any string, even an empty one.
-* ``timestamp`` and ``number``: a JSON string that ``pattern`` matches.
-* ``range``: a JSON number in ``[min_value, max_value]``, both ends included.
+* ``timestamp``, ``number`` and ``code``: a JSON string that ``pattern`` matches.
+* ``range``: a JSON number in ``[min_value, max_value]``, both ends included; null
+  means no bound on that side.
 
 A missing field, a JSON null or a value of another JSON kind fails the rule.
 
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from lakegate.functions import records
 from lakegate.functions.common import ColumnLike, as_col
 
-RULE_KINDS = ("string", "timestamp", "number", "range")
+PATTERN_KINDS = ("timestamp", "number", "code")
+RULE_KINDS = ("string", *PATTERN_KINDS, "range")
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class FieldRule:
     def __post_init__(self) -> None:
         if self.check_kind not in RULE_KINDS:
             raise ValueError(f"rule {self.rule_id}: unknown check_kind {self.check_kind!r}")
-        if self.check_kind in ("timestamp", "number") and not self.pattern:
+        if self.check_kind in PATTERN_KINDS and not self.pattern:
             raise ValueError(f"rule {self.rule_id}: check_kind {self.check_kind!r} needs a pattern")
 
     @property
@@ -97,7 +99,7 @@ def check_value(rule: FieldRule, typed_value: ColumnLike, kind: ColumnLike) -> C
     value = as_col(typed_value)
     if rule.check_kind == "string":
         ok = kind == records.KIND_STRING
-    elif rule.check_kind in ("timestamp", "number"):
+    elif rule.check_kind in PATTERN_KINDS:
         ok = (kind == records.KIND_STRING) & value.rlike(python_match_pattern(rule.pattern))
     else:
         ok = kind == records.KIND_NUMBER

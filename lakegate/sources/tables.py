@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables the intake jobs read.
 SOURCE_ALLOWLIST = "source_allowlist"
 FIELD_RULES = "field_rules"
+RULE_SETS = "rule_sets"
 OBJECT_INVENTORY = "object_inventory"
 ARRIVAL_NOTICES = "arrival_notices"
 TXN_LINES = "txn_lines"
