@@ -15,9 +15,9 @@ from pyspark.sql import SparkSession
 
 
 def jobs() -> dict:
-    from lakegate.plans import intake, inventory, notices, quality, reporting, routing, streams, validation
+    from lakegate.plans import intake, inventory, notices, quality, reporting, requeue, routing, schedule, silver, streams, validation
 
-    modules = [inventory, notices, intake, validation, reporting, quality, routing, streams]
+    modules = [inventory, notices, intake, validation, reporting, quality, routing, streams, requeue, schedule, silver]
     found = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

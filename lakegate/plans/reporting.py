@@ -137,17 +137,17 @@ EXPENSE_STATE_COLUMNS = ["oid", "eventtype", "state", "seller", "currency", "tot
 DELETED = "DELETED"
 
 
-def latest_events(events: DataFrame) -> DataFrame:
+def latest_events(events: DataFrame, columns: list[str] = EXPENSE_STATE_COLUMNS) -> DataFrame:
     """Latest event per expense id: greatest ``lastupdatedat`` text, then ``oid`` (NULL lowest), then line.
 
     Deleted expenses stay as tombstones, so that an older event arriving later
     cannot bring them back.
     """
     latest = F.max_by(
-        F.struct(*EXPENSE_STATE_COLUMNS, "raw_line"), F.struct("lastupdatedat", "oid", "raw_line")
+        F.struct(*columns, "raw_line"), F.struct("lastupdatedat", "oid", "raw_line")
     )
     agg = events.groupBy("expenseid").agg(latest.alias("s"))
-    return agg.select("expenseid", *[F.col("s")[c].alias(c) for c in EXPENSE_STATE_COLUMNS + ["raw_line"]])
+    return agg.select("expenseid", *[F.col("s")[c].alias(c) for c in [*columns, "raw_line"]])
 
 
 # Hash buckets of the current-state table; an upsert rewrites only the buckets it touches.

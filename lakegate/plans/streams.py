@@ -1,7 +1,8 @@
 """Streaming jobs run over a lake folder's tables as file streams, to completion.
 
-Each run gets a fresh lake with its own checkpoint; the stream processes all
-available input (``availableNow``) and the function returns what its sinks hold.
+A job's runs over one folder share a lake and its checkpoint: a run reads only the
+files that earlier runs have not seen (``availableNow``), in batches of bounded size,
+and the function returns what the sinks hold after it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage notifications as a stream; the result is every file the stream triaged."""
     prepare(spark)
     prefer_rocksdb(spark)
-    lake = Lake.fresh(spark, "stream_triage")
+    lake = Lake.lasting(spark, "stream_triage", data_dir)
     notices = tables.stream_table(spark, data_dir, tables.ARRIVAL_NOTICES)
     allow = inputs.table(spark, data_dir, tables.SOURCE_ALLOWLIST)
     out = lake.path("stream")
@@ -35,7 +36,7 @@ def stream_intake_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of triaged files per source and status, after the whole stream."""
     prepare(spark)
     prefer_rocksdb(spark)
-    lake = Lake.fresh(spark, "stream_counts")
+    lake = Lake.lasting(spark, "stream_counts", data_dir)
     notices = tables.stream_table(spark, data_dir, tables.ARRIVAL_NOTICES)
     allow = inputs.table(spark, data_dir, tables.SOURCE_ALLOWLIST)
     out = lake.path("stream")
@@ -49,7 +50,7 @@ def stream_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     prefer_rocksdb(spark)
     rules = inputs.txn_rules(spark, data_dir)
-    lake = Lake.fresh(spark, "stream_failures")
+    lake = Lake.lasting(spark, "stream_failures", data_dir)
     lines = tables.stream_table(spark, data_dir, tables.TXN_LINES)
     out = lake.path("stream")
     q = stream_validation.start_rule_failure_counts(lines, rules, out, lake.path("_checkpoints/failures"))
@@ -61,7 +62,7 @@ def incremental_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate lines not seen by earlier runs; returns the verdict of every line written so far."""
     prepare(spark)
     rules = inputs.txn_rules(spark, data_dir)
-    lake = Lake.fresh(spark, "incremental")
+    lake = Lake.lasting(spark, "incremental", data_dir)
     lines = tables.stream_table(spark, data_dir, tables.TXN_LINES)
     out = lake.path("stream")
     q = stream_validation.start_incremental_validate(lines, rules, out, lake.path("_checkpoints/validate"))

@@ -43,6 +43,8 @@ class ValidationRun:
     quarantine_path: str
     good_count: int
     rejected_count: int
+    #: Every line's typed fields and verdict, with the raw text of rejected lines.
+    checked: DataFrame
 
 
 def record_schema(rules: list[FieldRule]) -> StructType:
@@ -62,9 +64,11 @@ def known_fields(rules: list[FieldRule]) -> list[str]:
     return [v.ID_FIELD] + [r.field for r in rules]
 
 
-def ensure_validated_table(spark: SparkSession, lake: Lake, rules: list[FieldRule], source_id: str) -> str:
+def ensure_validated_table(
+    spark: SparkSession, lake: Lake, rules: list[FieldRule], source_id: str, name: str = VALIDATED_TABLE
+) -> str:
     """Create the validated table with its base columns if it does not exist yet."""
-    table = lake.table(VALIDATED_TABLE)
+    table = lake.table(name)
     if not table_exists(spark, table):
         schema = StructType([StructField("object_key", StringType())] + record_schema(rules).fields)
         spark.catalog.createTable(table, path=lake.path(VALIDATED_ZONE, source_id), source="parquet", schema=schema)
@@ -77,6 +81,7 @@ def run_validation(
     rules: list[FieldRule],
     lake: Lake,
     source_id: str = "Tallyo",
+    table_name: str = VALIDATED_TABLE,
 ) -> ValidationRun:
     """Validate ``lines`` (``object_key, line``, blank lines already left out) and write both outputs.
 
@@ -86,7 +91,7 @@ def run_validation(
     verdicts are all read from that staging table, which also cuts the lineage
     so that a lost executor never forces a second parse of the input.
     """
-    table = ensure_validated_table(spark, lake, rules, source_id)
+    table = ensure_validated_table(spark, lake, rules, source_id, table_name)
     fields = [r.field for r in rules]
     validated = v.validate(spread(lines), rules, keep_extras=True)
     is_good = F.col("verdict") == v.GOOD
@@ -126,6 +131,7 @@ def run_validation(
         quarantine_path=quarantine_path,
         good_count=by_verdict.get(v.GOOD, 0),
         rejected_count=by_verdict.get(v.REJECTED, 0),
+        checked=staged,
     )
 
 
@@ -277,8 +283,8 @@ def evolve_valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(c,) for c in columns], "column_name string")
 
 
-def txn_date(time_text: str = "time") -> F.Column:
-    """Calendar date of a record time as 'yyyyMMdd'; NULL when the date or time does not exist.
+def txn_time(time_text: str = "time") -> F.Column:
+    """A record time with its milliseconds; NULL when the date or time does not exist.
 
     The text (less one final newline) reads as ``yyyy-MM-dd'T'HH:mm:ss``, any
     one character, three digits of milliseconds and 'Z', in UTC.
@@ -287,7 +293,13 @@ def txn_date(time_text: str = "time") -> F.Column:
     t = F.when(t.endswith("\n"), t.substr(F.lit(1), F.length(t) - 1)).otherwise(t)
     shape = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}.[0-9]{3}Z$")
     parsed = F.try_to_timestamp(t.substr(1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    return F.when(shape, F.date_format(parsed, "yyyyMMdd"))
+    millis = F.when(shape, t.substr(21, 3).cast("int"))
+    return F.timestamp_millis(F.unix_millis(parsed) + millis)
+
+
+def txn_date(time_text: str = "time") -> F.Column:
+    """Calendar date of a record time as 'yyyyMMdd', read as by ``txn_time``."""
+    return F.date_format(txn_time(time_text), "yyyyMMdd")
 
 
 def partition_by_txn_date(spark: SparkSession, data_dir: str, copy_rejected: bool = False) -> DataFrame:

@@ -16,6 +16,9 @@ OBJECT_INVENTORY = "object_inventory"
 ARRIVAL_NOTICES = "arrival_notices"
 TXN_LINES = "txn_lines"
 
+#: Input of one micro-batch: a backlog is worked off in steps that a cluster can repeat after a failure.
+BATCH_BYTES = "64g"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -25,14 +28,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, each new file once.
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: str = BATCH_BYTES) -> DataFrame:
+    """Read a table as a stream of its files, each new file once, in batches of about ``batch_bytes``.
 
     The path is given as a glob so that a table stored as a single file also
     works as a file stream source.
     """
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(table_path(folder, name) + "*")

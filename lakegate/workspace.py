@@ -7,6 +7,7 @@ temporary folder, so that they survive the loss of any executor.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass
@@ -39,10 +40,18 @@ class Lake:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.path('_catalog')}'")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, job: str) -> "Lake":
-        """A new, empty lake for one run of ``job``, under the shared work folder."""
-        run = uuid.uuid4().hex[:12]
+    def _named(cls, spark: SparkSession, job: str, run: str) -> "Lake":
         name = re.sub(r"[^a-z0-9_]", "_", job.lower())
         lake = cls(root=f"{shared_root(spark)}/lakegate/{name}-{run}", database=f"lakegate_{name}_{run}")
         lake.ensure_database(spark)
         return lake
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, job: str) -> "Lake":
+        """A new, empty lake for one run of ``job``, under the shared work folder."""
+        return cls._named(spark, job, uuid.uuid4().hex[:12])
+
+    @classmethod
+    def lasting(cls, spark: SparkSession, job: str, source: str) -> "Lake":
+        """The lake that all runs of ``job`` over the same source folder share, so that each continues the last."""
+        return cls._named(spark, job, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12])
