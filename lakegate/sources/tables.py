@@ -17,7 +17,7 @@ ARRIVAL_NOTICES = "arrival_notices"
 TXN_LINES = "txn_lines"
 
 #: Input of one micro-batch: a backlog is worked off in steps that a cluster can repeat after a failure.
-BATCH_BYTES = "64g"
+BATCH_BYTES = 64 << 30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: str = BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read a table as a stream of its files, each new file once, in batches of about ``batch_bytes``.
 
     The path is given as a glob so that a table stored as a single file also

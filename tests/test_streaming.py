@@ -143,3 +143,12 @@ def test_intake_counts_survive_a_restart(spark, scratch):
         sinks.run_available(st.start_intake_counts(stream, allow, out, ckpt), 300)
     counts = sorted(map(tuple, st.current_counts(spark, out).collect()))
     assert counts == [("Acme", "Rejected", 1), ("Tallyo", "PendingSelection", 2)]
+
+
+def test_second_run_over_a_folder_adds_no_rows(spark, sf0001):
+    """Runs over one folder share a checkpoint, so the second finds nothing new."""
+    from lakegate.plans import streams, validation
+
+    first = streams.incremental_validate(spark, sf0001).count()
+    again = streams.incremental_validate(spark, sf0001).count()
+    assert first == again == validation.validate_deliveries(spark, sf0001).count() > 0
