@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.functions.amounts import amount_text
 from lakegate.operators import routing
 from lakegate.operators import validate as v
 from lakegate.plans import inputs
 from lakegate.plans.validation import good_records
 
-# Amount thresholds of the fixed groups.
-LARGE_AMOUNT = 1000
-
-
-def amount_holds(text: str, test: Callable[[Column], Column]) -> Column:
-    """Whether an amount passes ``test`` as an exact decimal (12 fractional digits, or whole units when longer).
-
-    Each cast is tested on its own: one common type for both would round to whole units.
-    """
-    t = amount_text(text)
-    return F.coalesce(test(t.try_cast("decimal(38,12)")), test(t.try_cast("decimal(38,0)")))
+# Amounts by their text, so that no length or precision is too much: at least 1000
+# (four whole digits after leading zeros), and below 0 (a minus sign and any digit but 0).
+LARGE_AMOUNT = r"^\+?0*[1-9][0-9]{3}"
+REFUND = r"^-[0-9.]*[1-9]"
 
 
 def folded_text(c: str) -> Column:
@@ -34,8 +26,8 @@ def transaction_groups() -> Mapping[str, Column]:
     """The fixed groups: euro spend, large amounts, refunds and fuel."""
     return {
         "eur": F.col("currency") == "EUR",
-        "large": amount_holds("total", lambda value: value >= LARGE_AMOUNT),
-        "refund": amount_holds("total", lambda value: value < 0),
+        "large": F.col("total").rlike(LARGE_AMOUNT),
+        "refund": F.col("total").rlike(REFUND),
         "fuel": folded_text("category") == "fuel",
     }
 

@@ -55,3 +55,16 @@ def test_row_functions_see_nulls_and_whole_numbers(spark):
     groups = {"missing": lambda row: row["x"] is None, "whole": lambda row: isinstance(row["x"], int)}
     out = routing.route_with_python(df, ["x"], groups)
     assert sorted(tuple(r) for r in out.select("id", "group_name").collect()) == [(1, "missing"), (2, "whole")]
+
+
+def test_amount_groups_are_exact(spark):
+    """Amounts of any length and precision fall into the groups of their exact value."""
+    from decimal import Decimal
+
+    from lakegate.plans.routing import transaction_groups
+
+    totals = ["1000", "999.99999999999999", "0999.9", "+1000.", "001000", "1" + "0" * 40, "-" + "9" * 45, "-0.0000000000001", "-0.00", "-1000", ".5", "0", "1000\n", "-.5\n"]
+    rows = spark.createDataFrame([(t, "EUR", "x") for t in totals], "total string, currency string, category string")
+    groups = transaction_groups()
+    for total, large, refund in rows.select("total", groups["large"], groups["refund"]).collect():
+        assert (large, refund) == (Decimal(total.strip()) >= 1000, Decimal(total.strip()) < 0), total
