@@ -15,9 +15,25 @@ from pyspark.sql import SparkSession
 
 
 def jobs() -> dict:
-    from lakegate.plans import intake, inventory, notices, quality, reporting, requeue, routing, schedule, silver, streams, validation
+    from lakegate.plans import (
+        fixes,
+        history,
+        intake,
+        inventory,
+        notices,
+        quality,
+        readmission,
+        reporting,
+        requeue,
+        routing,
+        schedule,
+        silver,
+        streams,
+        validation,
+    )
 
     modules = [inventory, notices, intake, validation, reporting, quality, routing, streams, requeue, schedule, silver]
+    modules += [history, fixes, readmission]
     found = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

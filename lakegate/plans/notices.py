@@ -224,36 +224,29 @@ def name_suffixes(name: F.Column) -> F.Column:
     )
 
 
-def reconcile_notices_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announced files still in place, moved on (a stamped copy exists) or missing from the listing."""
-    announced = (
-        announced_files(parse_notices(notices(spark, data_dir)))
-        .select("object_key")
-        .distinct()
-        .withColumn("file_name", keys.file_name("object_key"))
-    )
-    listed = inputs.table(spark, data_dir, tables.OBJECT_INVENTORY).select(
-        F.col("object_key").alias("listed_key")
-    )
-    exact = announced.join(listed, F.col("object_key") == F.col("listed_key"), "inner").groupBy("object_key").agg(
-        F.count(F.lit(1)).alias("in_place")
-    )
-    suffixes = listed.select("listed_key", F.explode(name_suffixes(keys.file_name("listed_key"))).alias("suffix")).where(
-        F.col("suffix").isNotNull()
-    )
-    moved = (
-        announced.join(suffixes, F.col("file_name") == F.col("suffix"), "inner")
-        .groupBy("object_key")
-        .agg(F.count(F.lit(1)).alias("moved"))
-    )
-    joined = announced.join(exact, "object_key", "left").join(moved, "object_key", "left")
-    in_place = F.coalesce(F.col("in_place"), F.lit(0))
-    moved_n = F.coalesce(F.col("moved"), F.lit(0))
-    return joined.select(
-        "object_key",
-        F.when(in_place > 0, F.lit("in_place")).when(moved_n > 0, F.lit("moved")).otherwise(F.lit("missing")).alias("status"),
-        (in_place + moved_n).cast("bigint").alias("matches"),
+def reconcile(announced: DataFrame, listed: DataFrame) -> DataFrame:
+    """Whether each announced key is still listed, has moved on (a stamped copy exists) or is missing.
+
+    Listed files are counted per name ending before they join, so many files that
+    share a name meet as one row.
+    """
+    files = announced.select("object_key").distinct().withColumn("file_name", keys.file_name("object_key"))
+    in_place = listed.groupBy("object_key").agg(F.count("*").alias("in_place"))
+    endings = (
+        listed.select(F.explode(name_suffixes(keys.file_name("object_key"))).alias("file_name"))
+        .where(F.col("file_name").isNotNull())
+        .groupBy("file_name")
+        .agg(F.count("*").alias("moved"))
     )
+    joined = files.join(in_place, "object_key", "left").join(endings, "file_name", "left").fillna(0, ["in_place", "moved"])
+    status = F.when(F.col("in_place") > 0, "in_place").when(F.col("moved") > 0, "moved").otherwise("missing")
+    return joined.select("object_key", status.alias("status"), (F.col("in_place") + F.col("moved")).alias("matches"))
+
+
+def reconcile_notices_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced files still in place, moved on or missing from the listing."""
+    announced = announced_files(parse_notices(notices(spark, data_dir)))
+    return reconcile(announced, inputs.table(spark, data_dir, tables.OBJECT_INVENTORY))
 
 
 def unannounced_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,11 @@ currency is combined inside each task before anything shuffles.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions.amounts import amount_decimal, amount_float, amount_text
+from lakegate.operators.upsert import merge_rows
 from lakegate.plans import inputs
 from lakegate.plans.validation import good_records, run_validation, txn_date
 from lakegate.workspace import Lake
@@ -150,48 +149,14 @@ def latest_events(events: DataFrame, columns: list[str] = EXPENSE_STATE_COLUMNS)
     return agg.select("expenseid", *[F.col("s")[c].alias(c) for c in [*columns, "raw_line"]])
 
 
-# Hash buckets of the current-state table; an upsert rewrites only the buckets it touches.
-STATE_BUCKETS = 64
-
-
-def state_bucket(key: str = "expenseid", buckets: int = STATE_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def upsert_expense_state(
-    spark: SparkSession, events: DataFrame, state_table: str, lake: Lake, buckets: int = STATE_BUCKETS
-) -> None:
+def upsert_expense_state(spark: SparkSession, events: DataFrame, state_table: str, lake: Lake) -> None:
     """Merge events into the current-state table keyed by ``expenseid``.
 
-    The table is partitioned by a hash bucket of the key. Parquet tables cannot
-    update rows in place, so an upsert recomputes the latest event only for the
-    buckets its events fall in (the old state of those buckets plus the new
-    events), stages the result, and overwrites just those partitions. Work and
-    rewrites grow with the batch of events, not with the whole state.
+    Work and rewrites grow with the batch of events, not with the whole state
+    (see ``operators.upsert``).
     """
-    cols = ["expenseid", *EXPENSE_STATE_COLUMNS, "raw_line"]
-    incoming = events.select(*cols)
-    path = lake.path("Silver/expense_state")
-    if not spark.catalog.tableExists(state_table):
-        first = latest_events(incoming).withColumn("bucket", state_bucket(buckets=buckets))
-        first.write.partitionBy("bucket").option("compression", "snappy").option("path", path).saveAsTable(state_table)
-        return
-    touched = [r["bucket"] for r in incoming.select(state_bucket(buckets=buckets).alias("bucket")).distinct().collect()]
-    if not touched:
-        return
-    current = spark.table(state_table).where(F.col("bucket").isin(touched)).select(*cols)
-    merged = latest_events(current.unionByName(incoming)).withColumn("bucket", state_bucket(buckets=buckets))
-    staged = lake.path("_staging/expense_state", uuid.uuid4().hex)
-    merged.write.option("compression", "snappy").parquet(staged)
-    order = spark.table(state_table).columns
-    mode_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(mode_key)
-    spark.conf.set(mode_key, "dynamic")
-    try:
-        spark.read.parquet(staged).select(*order).write.insertInto(state_table, overwrite=True)
-    finally:
-        spark.conf.set(mode_key, previous)
-    spark.catalog.refreshTable(state_table)
+    incoming = events.select("expenseid", *EXPENSE_STATE_COLUMNS, "raw_line")
+    merge_rows(spark, incoming, state_table, "Silver/expense_state", "expenseid", latest_events, lake)
 
 
 def expense_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
