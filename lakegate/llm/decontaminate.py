@@ -5,24 +5,37 @@ a block go into one automaton over words. Each training text streams through it
 while the length of the longest match ending at each word is tracked: a match
 of ``window`` words or more, or a whole item shorter than that, marks its words.
 
-Items come in blocks of a bounded number of words, so the automaton a task
-holds stays small however large the benchmark is; each block is checked against
-all texts. A null text, and an item without words, has nothing to match. An item
-without an id still marks words but is not listed.
+Items are written in blocks of a bounded size, which the tasks read themselves, so
+the automaton a task holds stays small however large the benchmark is. A task takes
+up a bounded part of its texts, checks it against every block in turn, and goes on,
+so that texts are read once and written nowhere. A null text, and an item without
+words, has nothing to match. An item without an id still marks words but is not listed.
+
+Blocks are read with ``pyarrow.fs``, so the shared folder may be a mounted path or an
+object store that pyarrow can open on the executors.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from lakegate.llm.texts import map_texts, run_folder, saved
+from lakegate.llm.texts import map_texts, run_folder
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: Bytes of texts that a task checks at once against one block after another.
+HELD = 16 << 20
 #: Separators become spaces and A-Z lower case; other bytes stay.
 FOLDED = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20
@@ -136,53 +149,70 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
-    """The items in blocks of about ``block_bytes`` of text; one block at a time is on the driver."""
-    block, size = [], 0
-    items = benchmark.where(benchmark["text"].isNotNull())
-    for row in items.select(items["item_id"].cast("string"), items["text"]).toLocalIterator():
-        block.append((row[0], row[1]))
-        size += len(row[1])
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def write_blocks(benchmark: DataFrame, folder: str, block_bytes: int) -> None:
+    """Write the distinct items to ``folder`` in blocks of about ``block_bytes`` of text."""
+    text = benchmark["text"]
+    items = benchmark.where(text.isNotNull()).select(benchmark["item_id"].cast("string").alias("item"), text.alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(math.ceil(size / block_bytes), 1)
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks)))
+    dealt.repartition(blocks, "block").write.partitionBy("block").parquet(folder)
+
+
+def block_folders(folder: str) -> list[str]:
+    store, root = fs.FileSystem.from_uri(folder)
+    return sorted(f.path for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith("block="))
+
+
+def read_block(folder: str, block: str) -> list[tuple[str | None, str]]:
+    """The items of one block."""
+    store, _ = fs.FileSystem.from_uri(folder)
+    files = [f.path for f in store.get_file_info(fs.FileSelector(block)) if f.base_name.endswith(".parquet")]
+    tables = [pq.ParquetFile(store.open_input_file(f)).read(["item", "text"]) for f in files]
+    return [pair for t in tables for pair in zip(*(c.to_pylist() for c in t.columns), strict=True)]
+
+
+def held_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in groups of about ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield held
+            held = []
+    if held:
+        yield held
 
 
 def find_items(
     docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", window: int = 10, block_bytes: int = 1 << 22
 ) -> DataFrame:
     """Per text: ``n_words``, the word ``spans`` shared with items, and those ``items``."""
-    spark = docs.sparkSession
-    fields = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
-    carried = docs.select(*[docs[c] for c in keep], docs[text].alias("__text"))
-    found = None
-    blocks = item_blocks(benchmark, block_bytes)
-    block = next(blocks, [])
-    while found is None or block:
-        following = next(blocks, [])
-        sent = spark.sparkContext.broadcast(block)
-
-        def make(sent=sent):
-            automaton = ItemAutomaton(sent.value, window)
-
-            def scan(value: str | None, spans: list | None = None, items: list | None = None) -> tuple:
-                words = text_words(value)
-                own, listed = automaton.match(words)
-                joined = merged([*own, *((s["start"], s["end"]) for s in spans or [])])
-                return len(words), [{"start": a, "end": b} for a, b in joined], sorted(listed | set(items or []))
-
-            return scan
-
-        if found is not None:
-            carried = found.withColumnsRenamed({"spans": "__spans", "items": "__items"})
-        before = ["__spans", "__items"] if found is not None else []
-        found = map_texts(carried, [*keep, *["__text"] * bool(following)], ["__text", *before], fields, make)
-        if following:
-            found = saved(found, run_folder(spark, "items"))
-        block = following
-    return found
+    folder = run_folder(docs.sparkSession, "items")
+    write_blocks(benchmark, folder, block_bytes)
+    source = docs.select(*[docs[c] for c in keep], docs[text].alias("__text"))
+    added = StructType.fromDDL("n_words long, spans array<struct<start:int,end:int>>, items array<string>")
+    types, names = [to_arrow_type(f.dataType) for f in added], [*keep, *added.names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = block_folders(folder)
+        automaton = lru_cache(maxsize=1)(lambda block: ItemAutomaton(read_block(folder, block), window))
+        for held in held_batches(batches, HELD if len(blocks) > 1 else 0):
+            found = [[[0, [], set()] for _ in range(b.num_rows)] for b in held]
+            for block in blocks or [None]:
+                match = automaton(block).match if block else lambda words: ([], set())
+                for batch, rows in zip(held, found, strict=True):
+                    for value, row in zip(batch.column(len(keep)), rows, strict=True):
+                        words = text_words(value.as_py())
+                        spans, items = match(words)
+                        row[0], row[1] = len(words), merged([*row[1], *spans])
+                        row[2] |= items
+            for batch, rows in zip(held, found, strict=True):
+                values = [(n, [{"start": a, "end": b} for a, b in spans], sorted(items)) for n, spans, items in rows]
+                made = [pa.array([v[i] for v in values], type=kind) for i, kind in enumerate(types)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], names=names)
+
+    return source.mapInArrow(run, StructType([*source.schema.fields[: len(keep)], *added.fields]))
 
 
 def cut_spans(text: str | None, spans: list | None) -> tuple[str | None]:

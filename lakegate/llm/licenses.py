@@ -10,6 +10,10 @@ Texts are split into paragraphs at blank lines, and these into lines and
 sentences. Neighbouring ones are joined where the classifier is surer of the
 whole than of its parts, so a notice wrapped over several lines counts once.
 
+A family is confirmed by comparing the passage with its templates: it must hold one
+of the family's names, or share half of its three-word sequences with one of the
+family's texts. A passage that does neither is a licence of an unknown family.
+
 Training uses the names and texts below, and a bounded sample of documents as
 background. A null or empty text has no licence.
 """
@@ -120,6 +124,18 @@ def paragraphs(text: str) -> list[list[list[str]]]:
     return found
 
 
+NAME_WORDS = {family: tuple(f" {' '.join(words_of(n))} " for n in names) for family, names in NAMES.items()}
+TEXT_GRAMS = {family: tuple(grams(words_of(t), (3,)) for t in texts) for family, texts in TEXTS.items()}
+
+
+def confirmed(family: str, words: list[str]) -> bool:
+    """Whether a passage holds a name of the family or much of one of its texts."""
+    if any(name in f" {' '.join(words)} " for name in NAME_WORDS[family]):
+        return True
+    own = grams(words, (3,))
+    return any(2 * len(own & text) >= min(len(own), len(text)) > 0 for text in TEXT_GRAMS.get(family, ()))
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """Weights per n-gram, bias per family and the least probability that counts."""
@@ -172,8 +188,10 @@ class LicenseModel:
             best.append(max(options, key=lambda o: o[0]))
         found, at = [], len(pieces)
         while at:
-            _, at, named = best[at]
-            found += [named] if named else []
+            end, (_, at, named) = at, best[at]
+            if named:
+                sure = named[0] == UNKNOWN or confirmed(named[0], [w for p in pieces[at:end] for w in p])
+                found.append(named if sure else (UNKNOWN, named[1]))
         return found[::-1]
 
 
@@ -217,11 +235,15 @@ def train(texts: list[str], steps: int = 400, most: int = 3000, seed: int = 7) -
     return LicenseModel(model.weights, bias, max([0.5, *[min(t + 0.01, 0.9) for t in tops]]))
 
 
-def fit(docs: DataFrame, sample: int = 200, text: str = "text") -> LicenseModel:
-    """Train with the first 20 lines of up to ``sample`` documents, cut to 100 words each, as background."""
+def fit(docs: DataFrame, sample: int = 200, doc_id: str = "doc_id", text: str = "text") -> LicenseModel:
+    """Train with the first 20 lines of up to ``sample`` documents, cut to 100 words each, as background.
+
+    The sample is the same for the same documents: those whose id has the least hash.
+    """
     lines = F.slice(F.split(text, "\n"), 1, 20)
     cut = F.transform(lines, lambda p: F.substring_index(p, " ", 100))
-    rows = docs.where(docs[text].isNotNull()).select(cut.alias("p")).limit(sample).collect()
+    chosen = docs.where(docs[text].isNotNull()).select(F.xxhash64(doc_id).alias("h"), cut.alias("p")).orderBy("h", "p").limit(sample)
+    rows = chosen.collect()
     return train([p for row in rows for p in row["p"]])
 
 

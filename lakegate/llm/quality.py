@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegate.llm.texts import run_folder, saved
 from lakegate.operators.fence import fence
 
 #: Words in the windows whose repetition within a text is measured.
@@ -130,20 +131,16 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     return ledger.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
 
 
-def quality_verdicts(docs: DataFrame, policy: str = "v1") -> DataFrame:
-    """Per document: its measurements, the base verdict and the policy's verdict."""
-    ledger = rule_ledger(docs, ["doc_id"])
-    return ledger.select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        (~passes("base")).alias("base_failed"),
-        (passes("base") & passes(policy)).alias("kept"),
-        "failed_rules",
-    )
+def stored_ledger(docs: DataFrame) -> DataFrame:
+    """The ledger of these documents, written as a table so that policies and ablations never read texts."""
+    return saved(rule_ledger(docs, ["doc_id"]), f"{run_folder(docs.sparkSession, 'quality')}/ledger")
+
+
+def verdicts(ledger: DataFrame, policy: str = "v1") -> DataFrame:
+    """Per document of a ledger: its measurements, the base verdict and the policy's verdict."""
+    measured = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base = passes("base")
+    return ledger.select("doc_id", *measured, (~base).alias("base_failed"), (base & passes(policy)).alias("kept"), "failed_rules")
 
 
 def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:

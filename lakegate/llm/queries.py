@@ -109,7 +109,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements of each document and whether the quality policy keeps it."""
-    return quality.quality_verdicts(_documents(spark, folder))
+    return quality.verdicts(quality.stored_ledger(_documents(spark, folder)))
+
+
+def quality_rule_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule of the quality policy: documents that fail it, and those that no other rule rejects."""
+    return quality.ablations(quality.stored_ledger(_documents(spark, folder)), "v1")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,10 @@ from lakegate.llm.components import components
 from lakegate.llm.texts import map_texts, run_folder, saved
 
 SEED = 42
-#: Points compared with each other at once, points per part of a shard, shingles hashed at once.
-LEAF, PART, CHUNK = 256, 1024, 65536
+#: Points that a tree compares without splitting them, compared at once across a boundary, and per part of a shard.
+LEAF, ACROSS, PART = 32, 256, 1024
+#: Shingles hashed at once.
+CHUNK = 65536
 
 
 def fingerprint(text: str | None, size: int = 4) -> int:
@@ -84,9 +86,9 @@ def tree_links(points: np.ndarray, radius: int) -> set[tuple[int, int]]:
         inside, outside = own[far <= edge], own[far > edge]
         todo += [x for x in (inside, outside) if len(x)]
         inner, outer = own[(far <= edge) & (far > edge - radius)], own[(far > edge) & (far <= edge + radius)]
-        for i in range(0, len(inner), LEAF):
-            for j in range(0, len(outer), LEAF):
-                a, b = inner[i : i + LEAF], outer[j : j + LEAF]
+        for i in range(0, len(inner), ACROSS):
+            for j in range(0, len(outer), ACROSS):
+                a, b = inner[i : i + ACROSS], outer[j : j + ACROSS]
                 near = np.bitwise_count(points[a][:, None] ^ points[b][None, :]) <= radius
                 if near.any():
                     compare(np.concatenate([a[near.any(axis=1)], b[near.any(axis=0)]]))
@@ -128,6 +130,11 @@ def block_masks(radius: int, blocks: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def enough_blocks(points: int, radius: int) -> int:
+    """The fewest blocks that leave at most ``PART`` of so many evenly spread points in a shard."""
+    return next(b for b in range(radius + 1, 65) if points >> (64 * (b - radius) // b) <= PART)
+
+
 def fingerprint_links(points: DataFrame, radius: int, blocks: int) -> DataFrame:
     """Links a > b between the ids of (id, fp) rows within ``radius`` bits."""
     keys = [F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m))) for i, m in enumerate(block_masks(radius, blocks))]
@@ -146,17 +153,18 @@ def fingerprint_links(points: DataFrame, radius: int, blocks: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle: int = 4, radius: int = 4, blocks: int = 5, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, shingle: int = 4, radius: int = 4, blocks: int | None = None, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Per document: id, ``fingerprint`` as hex and ``component_id``.
 
-    More ``blocks`` give smaller shards but more copies of each point; raise
-    them where shards of ``2**(64 / blocks)`` values grow crowded.
+    More ``blocks`` give smaller shards but more copies of each point; by default
+    their number follows from that of the distinct fingerprints.
     """
     folder = run_folder(docs.sparkSession, "simhash")
     marked = map_texts(docs, [doc_id], [text], "fp long", lambda: lambda value: (fingerprint(value, shingle),))
     prints = saved(marked, f"{folder}/prints")
     points = saved(prints.groupBy("fp").agg(F.min(doc_id).alias("id")), f"{folder}/points")
+    blocks = blocks or enough_blocks(points.count(), radius)
     links = saved(fingerprint_links(points.where("id IS NOT NULL"), radius, blocks).distinct(), f"{folder}/links")
     least = components(links, folder)
     named = points.join(least, points["id"] == least["a"], "left").select(

@@ -1,9 +1,13 @@
 """Web archives in ZIP packages: writing, and reading records by range.
 
-Pages are written as gzipped WARC records into ``archive/data.warc.gz`` inside a
-ZIP package, stored without further compression, with an index of the records'
-places beside it. The reader parses the package's central directory (ZIP64 too),
-finds the stored members and reads only the byte ranges it needs; nothing is unpacked.
+Packages follow the WACZ format: gzipped WARC/1.1 records under ``archive/`` in a ZIP
+package, stored without further compression, with a CDXJ index of the records' places
+under ``indexes/``. The reader takes any such package, with several archives and plain or
+gzipped indexes. It parses the central directory (ZIP64 too), finds the stored
+members and reads only the byte ranges it needs; nothing is unpacked.
+
+A record holds the HTTP response, headers included. Its payload is what follows them,
+as it was sent: a transfer encoding is not undone.
 
 Of pages with equal payloads the one with the smallest id is a response, the
 others are revisits that refer to it. A null payload is empty. Rows that repeat
@@ -23,8 +27,11 @@ import json
 import struct
 import uuid
 import zipfile
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,7 +40,11 @@ from pyspark.sql import functions as F
 
 from lakegate.llm.texts import run_folder, saved
 
-ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/records.jsonl"
+ARCHIVE, INDEX, PAGES = "archive/data.warc.gz", "indexes/index.cdx", "pages/pages.jsonl"
+INDEXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+#: What a revisit says about the record it refers to: its payload is the same.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAGE = "urn:page:"
 #: Bytes of records after which a package is closed, and bytes read at once.
 PACKAGE, RANGE = 32 << 20, 4 << 20
 
@@ -95,45 +106,98 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page: str | None, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
-    """One gzipped WARC record; a revisit leaves its payload out."""
-    body = b"" if refers_to is not None else payload
+def warc_record(page: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+    """One gzipped WARC record of a page archived at ``date``; a revisit leaves its payload out.
+
+    A page without a URL is archived under its own record id.
+    """
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    block = http.encode() + (b"" if refers_to is not None else payload)
+    record = f"{PAGE}{'' if page is None else page}"
+    revisit = {"WARC-Refers-To": f"<{PAGE}{refers_to}>", "WARC-Profile": SAME_PAYLOAD}
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>",
-        "WARC-Target-URI": " ".join((url or "").split()),
+        "WARC-Record-ID": f"<{record}>",
+        "WARC-Date": date,
+        "WARC-Target-URI": "".join((url or "").split()) or record,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
-        "WARC-Payload-Length": str(len(payload)),
-        **({} if refers_to is None else {"WARC-Refers-To": f"<urn:page:{refers_to}>"}),
-        "Content-Length": str(len(body)),
+        **({} if refers_to is None else revisit),
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": str(len(block)),
     }
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()) + "\r\n"
-    return gzip.compress(head.encode() + body + b"\r\n\r\n", 1, mtime=0)
+    return gzip.compress(head.encode() + block + b"\r\n\r\n", 1, mtime=0)
+
 
+def parse_headers(head: bytes) -> dict[str, str]:
+    """The named fields of a header block, names in lower case."""
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
 
-def parse_record(packed: bytes) -> tuple[dict[str, str], bytes]:
-    """Headers and body of a gzipped WARC record; a body that misses its digest is an error."""
+
+def parse_record(packed: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
+    """WARC headers, HTTP headers and payload of a gzipped record; a payload that misses its SHA-1 is an error."""
     head, _, rest = gzip.decompress(packed).partition(b"\r\n\r\n")
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    body = rest[: int(headers["Content-Length"])]
-    if headers["WARC-Type"] == "response" and f"sha1:{payload_digest(body)}" != headers["WARC-Payload-Digest"]:
-        raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
-    return headers, body
-
-
-def package(records: list[bytes]) -> bytes:
-    """A ZIP package of gzipped records and their index."""
-    places, at = [], 0
-    for record in records:
-        places.append(json.dumps({"offset": at, "length": len(record)}))
+    headers, http = parse_headers(head), {}
+    payload = rest[: int(headers["content-length"])]
+    if headers.get("content-type", "").startswith("application/http"):
+        sent, _, payload = payload.partition(b"\r\n\r\n")
+        http = parse_headers(sent)
+    digest = headers.get("warc-payload-digest", "")
+    whole = headers["warc-type"] == "response" and "transfer-encoding" not in http
+    if whole and digest.startswith("sha1:") and digest != f"sha1:{payload_digest(payload)}":
+        raise ValueError(f"damaged record {headers['warc-record-id']}")
+    return headers, http, payload
+
+
+def index_key(url: str) -> str:
+    """A URL as an index sorts it: host parts from the last to the first, then the path."""
+    try:
+        parts = urlsplit(url.lower())
+        host = ",".join(reversed((parts.hostname or "").split(".")))
+    except ValueError:
+        return url.lower()
+    return f"{host}){parts.path or '/'}{'?' if parts.query else ''}{parts.query}" if host else url.lower()
+
+
+def package(records: list[bytes], urls: list[str], date: str) -> bytes:
+    """A ZIP package of gzipped records, with their index, the list of pages and a description of the files."""
+    stamp, places, at = "".join(c for c in date if c.isdigit()), [], 0
+    for record, url in zip(records, urls, strict=True):
+        place = {"url": url, "mime": "text/html", "offset": str(at), "length": str(len(record)), "filename": ARCHIVE.rpartition("/")[2]}
+        places.append(f"{index_key(url)} {stamp} {json.dumps(place)}\n")
         at += len(record)
+    pages = [{"format": "json-pages-1.0", "id": "pages", "title": "All pages"}, *({"url": url, "ts": date} for url in urls)]
+    files = {
+        ARCHIVE: b"".join(records),
+        INDEX: "".join(sorted(places)).encode(),
+        PAGES: "".join(f"{json.dumps(p)}\n" for p in pages).encode(),
+    }
+    listed = [{"name": n.rpartition("/")[2], "path": n, "hash": f"sha256:{hashlib.sha256(d).hexdigest()}", "bytes": len(d)} for n, d in files.items()]
+    files["datapackage.json"] = json.dumps({"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": listed}).encode()
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as packed:
-        packed.writestr(ARCHIVE, b"".join(records))
-        packed.writestr(INDEX, "\n".join(places))
+        for name, data in files.items():
+            packed.writestr(name, data)
     return out.getvalue()
 
 
+def read_places(file, members: dict[str, Member]) -> dict[str, set[tuple[int, int]]]:
+    """Offset and length of every indexed record, by the member that holds it."""
+    found: dict[str, set[tuple[int, int]]] = defaultdict(set)
+    for name, member in members.items():
+        if name.startswith("indexes/") and name.endswith(INDEXES):
+            file.seek(data_start(file, member))
+            data = file.read(member.size)
+            for line in (gzip.decompress(data) if name.endswith(".gz") else data).splitlines():
+                _, brace, rest = line.partition(b"{")
+                place = json.loads(brace + rest) if brace else {}
+                if "filename" in place:
+                    archive = place["filename"] if place["filename"] in members else f"archive/{place['filename']}"
+                    found[archive].add((int(place["offset"]), int(place["length"])))
+    return found
+
+
 def _open(path: str):
     store, name = fs.FileSystem.from_uri(path)
     return store.open_input_file(name)
@@ -142,70 +206,71 @@ def _open(path: str):
 def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages (page, url, html, refers_to) as packages under ``folder``; returns their paths."""
 
-    def put(records: list[bytes]) -> pa.RecordBatch:
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+    def put(records: list[bytes], urls: list[str]) -> pa.RecordBatch:
         path = f"{folder}/{uuid.uuid4().hex}.wacz"
         store, name = fs.FileSystem.from_uri(path)
         store.create_dir(name.rpartition("/")[0], recursive=True)
         with store.open_output_stream(name) as out:
-            out.write(package(records))
+            out.write(package(records, urls, date))
         return pa.RecordBatch.from_pydict({"path": [path]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, size = [], 0
+        records, urls, size = [], [], 0
         for batch in batches:
-            for page, url, html, refers_to in zip(*batch.columns, strict=True):
-                payload = (html.as_py() or "").encode()
-                records.append(warc_record(page.as_py(), url.as_py(), payload, refers_to.as_py()))
+            for page, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                records.append(warc_record(page, url, (html or "").encode(), refers_to, date))
+                urls.append("".join((url or "").split()) or f"{PAGE}{page}")
                 size += len(records[-1])
                 if size >= PACKAGE:
-                    yield put(records)
-                    records, size = [], 0
+                    yield put(records, urls)
+                    records, urls, size = [], [], 0
         if records:
-            yield put(records)
+            yield put(records, urls)
 
     return saved(pages.select("page", "url", "html", "refers_to").mapInArrow(run, "path string"), f"{folder}/paths")
 
 
 def record_ranges(paths: DataFrame) -> DataFrame:
-    """Byte ranges of whole records in each package, with the records' lengths."""
+    """Byte ranges of each package to read at once, with the place of every record in them."""
+    place = pa.list_(pa.struct([("at", pa.int64()), ("size", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
+                ranges: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
                 with _open(path) as file:
                     members = read_members(file, file.size())
-                    start = data_start(file, members[ARCHIVE])
-                    file.seek(data_start(file, members[INDEX]))
-                    places = [json.loads(x) for x in file.read(members[INDEX].size).decode().splitlines()]
-                ranges: dict[int, list[dict]] = {}
-                for place in places:
-                    ranges.setdefault(place["offset"] // RANGE, []).append(place)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "path": [path] * len(ranges),
-                        "start": [start + r[0]["offset"] for r in ranges.values()],
-                        "lengths": pa.array([[p["length"] for p in r] for r in ranges.values()], pa.list_(pa.int64())),
-                    }
-                )
-
-    return paths.repartition("path").mapInArrow(run, "path string, start long, lengths array<long>")
+                    for archive, places in read_places(file, members).items():
+                        start = data_start(file, members[archive])
+                        for at, size in sorted(places):
+                            ranges[start, at // RANGE].append((start + at, size))
+                made = [[{"at": at - r[0][0], "size": size} for at, size in r] for r in ranges.values()]
+                columns = {"path": [path] * len(made), "start": [r[0][0] for r in ranges.values()], "places": pa.array(made, place)}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return paths.repartition("path").mapInArrow(run, "path string, start long, places array<struct<at:long,size:long>>")
 
 
 def read_records(paths: DataFrame) -> DataFrame:
-    """Every record of the packages: page, url, type, digest, payload size, referred page and payload."""
+    """Every indexed record of the packages: page (or record id), url, type, digest, payload size, referred page and payload."""
     fields = "page string, url string, record_type string, payload_digest string, payload_bytes long, refers_to string, payload binary"
 
+    def named(record: str | None) -> str | None:
+        return record.strip("<>").removeprefix(PAGE) or None if record else None
+
     def row(packed: bytes) -> dict:
-        headers, body = parse_record(packed)
-        named = {k: headers[k][10:-1] if k in headers else None for k in ("WARC-Record-ID", "WARC-Refers-To")}
+        headers, http, payload = parse_record(packed)
+        sent = http.get("content-length", "")
         return {
-            "page": named["WARC-Record-ID"] or None,
-            "url": headers["WARC-Target-URI"],
-            "record_type": headers["WARC-Type"],
-            "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "payload_bytes": int(headers["WARC-Payload-Length"]),
-            "refers_to": named["WARC-Refers-To"],
-            "payload": body,
+            "page": named(headers["warc-record-id"]),
+            "url": headers.get("warc-target-uri"),
+            "record_type": headers["warc-type"],
+            "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha1:"),
+            "payload_bytes": int(sent) if headers["warc-type"] == "revisit" and sent.isdigit() else len(payload),
+            "refers_to": named(headers.get("warc-refers-to")),
+            "payload": payload,
         }
 
     text = {k: pa.string() for k in ("page", "url", "record_type", "payload_digest")}
@@ -214,10 +279,11 @@ def read_records(paths: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
+                places = part["places"]
                 with _open(part["path"]) as file:
                     file.seek(part["start"])
-                    data = io.BytesIO(file.read(sum(part["lengths"])))
-                yield pa.RecordBatch.from_pylist([row(data.read(n)) for n in part["lengths"]], schema=shape)
+                    data = file.read(places[-1]["at"] + places[-1]["size"])
+                yield pa.RecordBatch.from_pylist([row(data[p["at"] : p["at"] + p["size"]]) for p in places], schema=shape)
 
     return record_ranges(paths).repartition("path", "start").mapInArrow(run, fields)
 

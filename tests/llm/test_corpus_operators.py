@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import random
+import uuid
 import zipfile
 
 import pytest
@@ -13,6 +14,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from lakegate.llm import bpe, decontaminate, licenses, line_dedup, pii, quality, secret_scan, simhash, token_counts, warc
+from lakegate.workspace import Lake
 
 # A column named like a result, and null and empty texts, must do no harm.
 SCHEMA = "doc_id long, text string, source string, n_lines string"
@@ -30,7 +32,7 @@ def by_id(df):
 
 def test_quality_counts_and_policies(spark):
     repeated = "a b c d e " * 4
-    got = by_id(quality.quality_verdicts(frame(spark, [repeated, " ".join(map(str, range(30))), "x\nx\ny #"])))
+    got = by_id(quality.verdicts(quality.stored_ledger(frame(spark, [repeated, " ".join(map(str, range(30))), "x\nx\ny #"]))))
     assert (got[0].n_words, got[0].n_repeat_words, got[0].base_failed) == (20, 20, True)
     assert (got[1].n_repeat_words, got[1].kept) == (0, True)
     assert (got[2].n_dup_lines, got[2].n_symbols, got[2].word_chars) == (1, 1, 4)
@@ -47,7 +49,9 @@ def test_lines_stay_only_in_the_first_document(spark):
 
 
 def test_line_runs_are_merged_by_level(spark, scratch):
-    index = line_dedup.LineIndex(spark, scratch, fan_in=2)
+    lake = Lake(root=scratch, database=f"lines_{uuid.uuid4().hex[:8]}")
+    lake.ensure_database(spark)
+    index = line_dedup.LineIndex(spark, lake, fan_in=2)
     for i in range(4):
         batch = spark.createDataFrame([(i, f"line number {i}\na line in every batch")], "doc_id long, text string")
         assert index.add(batch).count() == (1 if i else 0)
