@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.operators import validate as v
@@ -14,6 +14,11 @@ from lakegate.workspace import Lake
 FIX_REQUESTS_ZONE = "ArrivalHub/FixRequests"
 
 
+def _spread_key(key: Column) -> Column:
+    """A join key whose NULLs, which match nothing, are dealt by their line instead of all to one task."""
+    return F.coalesce(key, F.col("raw_line"))
+
+
 def open_requests(rejected: DataFrame, good: DataFrame) -> DataFrame:
     """One row per distinct rejected line that is still open.
 
@@ -28,11 +33,15 @@ def open_requests(rejected: DataFrame, good: DataFrame) -> DataFrame:
         F.count_distinct("object_key").alias("files"),
         F.min("object_key").alias("first_file"),
     )
-    ids = good.select(F.col("oid").alias("_oid")).distinct()
+    ids = good.select(F.col("oid").alias("_oid")).where("_oid IS NOT NULL").distinct()
     latest = good.groupBy(F.col("expenseid").alias("_expense")).agg(F.max("lastupdatedat").alias("_last"))
-    dated = ~F.arrays_overlap("failed_rules", F.array(F.lit("expenseid"), F.lit("lastupdatedat"), F.lit(v.MALFORMED)))
-    replaced = (F.col("expenseid") == F.col("_expense")) & (F.col("_last") > F.col("lastupdatedat")) & dated
-    left = lines.join(ids, F.col("oid") == F.col("_oid"), "left_anti").join(latest, replaced, "left_anti")
+    undated = F.arrays_overlap("failed_rules", F.array(F.lit("expenseid"), F.lit("lastupdatedat"), F.lit(v.MALFORMED)))
+    expense = F.when(~undated, F.col("expenseid"))
+    same_id = _spread_key(F.col("oid")) == F.col("_oid")
+    replaced = (_spread_key(expense) == F.col("_expense")) & (F.col("_last") > F.col("lastupdatedat"))
+    # Both sides grow with the deliveries, however small their columns look, so neither is ever broadcast.
+    left = lines.join(ids.hint("merge"), same_id & F.col("oid").isNotNull(), "left_anti")
+    left = left.join(latest.hint("merge"), replaced & expense.isNotNull(), "left_anti")
     return left.select("raw_line", "oid", "expenseid", "failed_rules", "occurrences", "files", "first_file")
 
 

@@ -45,6 +45,17 @@ def test_good_records_settle_requests(spark):
     assert {(r.raw_line, r.occurrences, r.files) for r in found} == {("newer", 1, 1), ("undated", 1, 1), ("{", 2, 2)}
 
 
+def test_good_records_are_never_broadcast(spark):
+    """Made-up lines: columns that look small beside a wide one may still hold every delivered id."""
+    schema = "object_key string, oid string, expenseid string, lastupdatedat string, failed_rules array<string>, raw_line string"
+    rejected = [("f", None, None, None, ["_malformed"], "o1"), ("f", None, "e1", "1", ["expenseid"], "e1"), ("f", "o1", "e1", "1", ["total"], "x")]
+    good = spark.createDataFrame([("f", "o1", "e1", "2", [], "")], schema)
+    found = fixes.open_requests(spark.createDataFrame(rejected, schema), good)
+    assert {r.raw_line for r in found.collect()} == {"o1", "e1"}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") >= 2 and "Broadcast" not in plan
+
+
 def test_readmitted_files(spark, sf001):
     sources = defaultdict(set)
     for r in notices.triage_arrivals(spark, sf001).where("reason = 'unknown_source'").collect():
