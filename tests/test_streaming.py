@@ -126,6 +126,27 @@ def test_restart_after_a_stop_between_the_two_sinks(spark, scratch):
     assert sv.verdicts(spark, out).count() == 4
 
 
+def test_batches_are_not_held_in_memory(spark, scratch, monkeypatch):
+    """Good and rejected rows come from the written verdicts, in reads that Spark can split."""
+    held = []
+    lines = spark.createDataFrame([row for part in PARTS for row in part], "object_key string, line string")
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(lines), name, lambda df, *level: held.append(df) or df)
+    stage_lines(spark, f"{scratch}/src", PARTS)
+    q = sv.start_incremental_validate(line_stream(spark, f"{scratch}/src"), RULES, f"{scratch}/out", f"{scratch}/ckpt", PREFIX)
+    sinks.run_available(q, 300)
+    assert not held
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out/good").select("object_key", "seller", "total").collect())) == [
+        (PREFIX + "a.json", "s", "1"),
+        (PREFIX + "c.json", "s", "2"),
+    ]
+    rejected = spark.read.json(f"{scratch}/out/rejected").select("object_key", "failed_rules", "raw_line").collect()
+    assert sorted(map(tuple, rejected)) == [
+        (PREFIX + "a.json", ["_malformed"], "{broken"),
+        (PREFIX + "b.json", ["seller", "total"], PARTS[1][0][1]),
+    ]
+
+
 def test_intake_counts_survive_a_restart(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
     schema = "notice_id bigint, received_at timestamp, body string"
