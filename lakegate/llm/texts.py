@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from lakegate.workspace import shared_root
 
+#: Rows whose results a task holds as Python objects at a time.
+AT_ONCE = 500
+
 
 def map_texts(
     docs: DataFrame,
@@ -32,12 +35,19 @@ def map_texts(
     types = [to_arrow_type(f.dataType) for f in added]
     names = [*keep, *added.names]
 
+    def applied(apply: Callable[..., tuple], batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = [apply(*[v.as_py() for v in row]) for row in zip(*batch.columns[len(keep) :], strict=True)]
+        made = [pa.array([row[i] for row in rows], type=kind) for i, kind in enumerate(types)]
+        return pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            rows = [apply(*[v.as_py() for v in row]) for row in zip(*batch.columns[len(keep) :], strict=True)]
-            made = [pa.array([row[i] for row in rows], type=kind) for i, kind in enumerate(types)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], names=names)
+            for start in range(0, batch.num_rows, AT_ONCE):
+                yield applied(apply, batch.slice(start, AT_ONCE))
+            del batch
+        # Idle Python workers stay beside the executor: what this one no longer needs goes back.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, StructType([*source.schema.fields[: len(keep)], *added.fields]))
 
