@@ -110,7 +110,7 @@ def test_every_listed_job_is_a_function():
     from lakegate.__main__ import jobs
 
     found = jobs()
-    assert len(found) == 51 and all(callable(f) for f in found.values())
+    assert len(found) == 59 and all(callable(f) for f in found.values())
 
 
 def test_command_line_runner_writes_a_result(spark, sf0001, scratch):
